@@ -20,6 +20,7 @@ from kantor.plans.indicators import latest_indicator_values, pivot_indicators as
     run_indicator_load
 from kantor.plans.integrity import warehouse_integrity
 from kantor.plans.prices import run_price_load
+from kantor.plans.refresh import replay_refresh, weekly_runs
 from kantor.plans.rates import fill_rate_gaps as fill_rate_gap_rows, flatten_rate_payloads as flatten_rows, \
     fx_monthly_average as fx_monthly_rows, rate_gap_report as rate_gap_rows, rates_with_codes, \
     rejected_responses, run_rate_load
@@ -383,3 +384,14 @@ def warehouse_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     return warehouse_integrity(wh.currencies, wh.versions, calendar_dimension(spark), wh.rate_fact, wh.price_fact,
                                wh.indicator_fact)
+
+
+# ---------------------------------------------------------------- incremental refresh
+
+
+def refresh_facts(spark: SparkSession, root: str, runs: list[str] | None = None) -> DataFrame:
+    """The price fact left by the weekly incremental runs (every Monday 2016-01-04 to 2024-07-01 by default)."""
+    wh = Warehouse(spark, root)
+    prices, _ = replay_refresh(spark, wh.raw.rate_responses, wh.raw.price_bars, wh.versions, wh.currencies,
+                               runs or weekly_runs())
+    return prices

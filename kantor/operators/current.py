@@ -22,19 +22,22 @@ def normalized_bars(bars: DataFrame) -> DataFrame:
     return bars.withColumn("YahooTicker", norm_key("YahooTicker"))
 
 
-def current_bars(bars: DataFrame) -> DataFrame:
-    """One current bar per (ticker, Date).
+def bar_tuple_counts(bars: DataFrame) -> DataFrame:
+    """Rows per (ticker, Date, download, value tuple): a mergeable partial state of the reduction.
 
-    The winning download is the one with the latest ``fetched_at``, then the
-    largest ``fetch_id``.  Its rows that agree in all six value columns count
-    once (NaN equals NaN, null equals null); if they still differ the bar is a
-    conflict and carries no values.  ``copies`` counts the winning download's
-    rows for the key and ``superseded`` the rows of all other downloads.
+    Summing ``_n`` over any split of the input gives the same counts, so
+    partials of separate batches can be combined by ``current_from_tuples``.
     """
     keys = ["YahooTicker", "Date"]
-    download = ["fetched_at", "fetch_id"]
     keyed = normalized_bars(bars).repartition(*keys)
-    per_tuple = keyed.groupBy(*keys, *download, *BAR_VALUES).agg(F.count(F.lit(1)).alias("_n"))
+    return keyed.groupBy(*keys, "fetched_at", "fetch_id", *BAR_VALUES).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def current_from_tuples(tuples: DataFrame) -> DataFrame:
+    """Current bars from (possibly repeated) tuple counts; see ``current_bars``."""
+    keys = ["YahooTicker", "Date"]
+    download = ["fetched_at", "fetch_id"]
+    per_tuple = tuples.groupBy(*keys, *download, *BAR_VALUES).agg(F.sum("_n").alias("_n"))
     per_download = per_tuple.groupBy(*keys, *download).agg(
         F.count(F.lit(1)).alias("_tuples"),
         F.sum("_n").alias("_rows"),
@@ -57,3 +60,15 @@ def current_bars(bars: DataFrame) -> DataFrame:
         (F.col("_all_rows") - F.col("_win._rows")).cast("int").alias("superseded"),
         conflict.alias("conflict"),
     )
+
+
+def current_bars(bars: DataFrame) -> DataFrame:
+    """One current bar per (ticker, Date).
+
+    The winning download is the one with the latest ``fetched_at``, then the
+    largest ``fetch_id``.  Its rows that agree in all six value columns count
+    once (NaN equals NaN, null equals null); if they still differ the bar is a
+    conflict and carries no values.  ``copies`` counts the winning download's
+    rows for the key and ``superseded`` the rows of all other downloads.
+    """
+    return current_from_tuples(bar_tuple_counts(bars))

@@ -87,7 +87,13 @@ def daily_rates(quotes: DataFrame, extra_keys: list[str] | None = None) -> DataF
 
 def load_rates(responses: DataFrame, currencies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return (rate fact, rejected) where rejected holds unusable responses and unknown codes."""
-    daily = daily_rates(flatten_rate_payloads(responses)).where(F.col("code") != BASE_CURRENCY)
+    facts, unknown = rates_from_quotes(flatten_rate_payloads(responses), currencies)
+    return facts, rejected_responses(responses).unionByName(unknown)
+
+
+def rates_from_quotes(quotes: DataFrame, currencies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rate fact, rejected unknown codes) from flattened quotes of any number of responses."""
+    daily = daily_rates(quotes).where(F.col("code") != BASE_CURRENCY)
     cur = F.broadcast(currencies.select(F.col("CurrencyCode").alias("code"), "CurrencyKey"))
     keyed = daily.join(cur, "code", "left")
     facts = keyed.where(F.col("CurrencyKey").isNotNull()).select(
@@ -100,8 +106,7 @@ def load_rates(responses: DataFrame, currencies: DataFrame) -> tuple[DataFrame,
         .select(F.lit(None).cast("long").alias("response_id"), "code", F.lit(None).cast("int").alias("status"),
                 F.lit("unknown_currency").alias("reason"))
     )
-    rejected = rejected_responses(responses).unionByName(unknown)
-    return conform(facts, schemas.FACT_RATE), rejected
+    return conform(facts, schemas.FACT_RATE), unknown
 
 
 def rates_with_codes(rate_fact: DataFrame, currencies: DataFrame) -> DataFrame:
