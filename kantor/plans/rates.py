@@ -147,7 +147,8 @@ def fx_monthly_average(rate_fact: DataFrame, currencies: DataFrame) -> DataFrame
     )
     r = F.col("SourceCurrencyToPLN_ExchangeRate")
     return rates.groupBy("CurrencyCode", "month_key").agg(
-        F.avg(r).cast("double").alias("avg_rate"), F.min(r).alias("min_rate"), F.max(r).alias("max_rate"),
+        (F.sum(r).cast("double") / F.count(r)).alias("avg_rate"), F.min(r).alias("min_rate"),
+        F.max(r).alias("max_rate"),
         F.count(F.lit(1)).cast("int").alias("days"),
     )
 
