@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 __all__ = [
-    "norm_key", "clean_text", "date_key", "key_to_date", "month_key", "round_exact_half_even",
+    "norm_key", "clean_text", "strip_blanks", "WHITESPACE", "date_key", "key_to_date", "month_key", "round_exact_half_even",
     "decimal_comma", "shortest_decimal_comma", "convert_money", "is_missing", "VALID_FROM_FIRST",
     "VALID_TO_OPEN", "WATERMARK_FLOOR", "BASE_CURRENCY", "ts_literal",
 ]
@@ -28,14 +28,24 @@ def ts_literal(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+# Characters removed from both ends when a value is trimmed: space, tab, line feed,
+# carriage return, vertical tab and form feed.
+WHITESPACE = " \t\n\r\x0b\x0c"
+
+
+def strip_blanks(c) -> Column:
+    """Value with white space removed from both ends (null stays null)."""
+    return F.trim(F.col(c) if isinstance(c, str) else c, F.lit(WHITESPACE))
+
+
 def norm_key(c) -> Column:
     """Identifier as the warehouse compares it: trimmed and upper-cased."""
-    return F.upper(F.trim(F.col(c) if isinstance(c, str) else c))
+    return F.upper(strip_blanks(c))
 
 
 def clean_text(c) -> Column:
     """Free text as stored: trimmed, with null taken as ''."""
-    return F.coalesce(F.trim(F.col(c) if isinstance(c, str) else c), F.lit(""))
+    return F.coalesce(strip_blanks(c), F.lit(""))
 
 
 def date_key(d) -> Column:

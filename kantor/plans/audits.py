@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kantor import schemas
-from kantor.functions import clean_text, is_missing, month_key, norm_key
+from kantor.functions import is_missing, month_key, norm_key, strip_blanks
 from kantor.operators.current import BAR_VALUES, normalized_bars
 from kantor.plans.stocks import normalized_stock_rows
 
@@ -135,7 +135,7 @@ def column_constraint_audit(files: DataFrame, widths: dict[str, int] | None = No
     widths = widths or schemas.STOCK_WIDTHS
     aggs = []
     for c, w in widths.items():
-        t = F.trim(c)
+        t = strip_blanks(c)
         aggs.append(F.struct(
             F.lit(c).alias("column_name"), F.lit(w).alias("width"),
             F.count_if(F.col(c).isNull()).alias("nulls"),

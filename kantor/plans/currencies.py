@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kantor import schemas
-from kantor.functions import norm_key
+from kantor.functions import clean_text, norm_key
 from kantor.sources.tables import conform, read_table
 
 CODE_PATTERN = "^[A-Z]{3}$"
@@ -25,7 +25,7 @@ def split_currency_rows(seed: DataFrame) -> tuple[DataFrame, DataFrame]:
     ok = F.coalesce(F.col("_code").rlike(CODE_PATTERN), F.lit(False))
     good = rows.where(ok).select(
         "batch_id", "line_no", F.col("_code").alias("CurrencyCode"),
-        F.coalesce(F.trim("CurrencyName"), F.lit("")).alias("CurrencyName"),
+        clean_text("CurrencyName").alias("CurrencyName"),
     )
     bad = rows.where(~ok).select(
         "batch_id", "file_name", "line_no", "CurrencyName", "CurrencyCode",

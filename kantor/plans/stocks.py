@@ -29,7 +29,9 @@ TEXT_COLUMNS = ["StockName", "CountryName", "IndustryName", "SectorName", "Busin
 # Widths checked before a row may enter the dimension (characters).
 MERGE_WIDTHS = {"StockSymbol": 50, "BloombergTicker": 50, "YahooTicker": 50, "StockName": 100,
                 "BusinessSummary": 4000}
-FILE_ORDER = ["file_ts", "batch_id"]
+# A stock file is identified by its number, name and load time, applied in load-time order.
+FILE = ["batch_id", "file_name", "file_ts"]
+FILE_ORDER = ["file_ts", "batch_id", "file_name"]
 
 
 def normalized_stock_rows(files: DataFrame) -> DataFrame:
@@ -47,8 +49,8 @@ def split_stock_rows(files: DataFrame, currencies: DataFrame) -> tuple[DataFrame
     A symbol is rejected for a file when its distinct rows differ, when its
     currency is not in the dimension, or when a text exceeds its width.
     """
-    rows = normalized_stock_rows(files).dropDuplicates(["batch_id", *schemas.STOCK_FILE_COLUMNS])
-    per_symbol = Window.partitionBy("batch_id", "StockSymbol")
+    rows = normalized_stock_rows(files).dropDuplicates([*FILE, *schemas.STOCK_FILE_COLUMNS])
+    per_symbol = Window.partitionBy(*FILE, "StockSymbol")
     rows = rows.withColumn("_variants", F.count(F.lit(1)).over(per_symbol))
     cur = F.broadcast(currencies.select(F.col("CurrencyCode").alias("StockCurrency"),
                                         F.col("CurrencyKey").alias("StockCurrencyKey")))
@@ -80,7 +82,7 @@ def merge_stock_dimension(files: DataFrame, currencies: DataFrame,
     accepted, rejected = split_stock_rows(files, currencies)
     rows = accepted.select(
         "StockSymbol", "BloombergTicker", "YahooTicker", "StockName", "StockCurrencyKey", "CountryName",
-        *TRACKED, "batch_id", "file_ts",
+        *TRACKED, *FILE,
         F.lit(False).alias("_seed"), F.lit(None).cast("int").alias("StockKey"),
         F.lit(None).cast("timestamp_ntz").alias("_seed_from"),
     )
@@ -88,7 +90,7 @@ def merge_stock_dimension(files: DataFrame, currencies: DataFrame,
     if existing is not None:
         seeds = existing.where("ActiveFlag").select(
             "StockSymbol", "BloombergTicker", "YahooTicker", "StockName", "StockCurrencyKey", "CountryName",
-            *TRACKED, F.lit(None).cast("long").alias("batch_id"),
+            *TRACKED, F.lit(None).cast("long").alias("batch_id"), F.lit(None).cast("string").alias("file_name"),
             F.lit("0001-01-01 00:00:00").cast("timestamp_ntz").alias("file_ts"),
             F.lit(True).alias("_seed"), "StockKey", F.col("ValidFromDate").alias("_seed_from"),
         )
@@ -103,7 +105,7 @@ def merge_stock_dimension(files: DataFrame, currencies: DataFrame,
     ).drop("_prev")
 
     new_versions = number_rows(
-        starts.where(~F.col("_seed")).drop("StockKey"), ["file_ts", "batch_id", "StockSymbol"], "StockKey",
+        starts.where(~F.col("_seed")).drop("StockKey"), [*FILE_ORDER, "StockSymbol"], "StockKey",
         start=start_key,
     )
     versions = starts.where(F.col("_seed")).unionByName(new_versions)
