@@ -10,18 +10,23 @@ each ticker's timeline is cut into disjoint day segments carrying the smallest
 StockKey covering it and the number of versions covering it.  A fact then
 matches at most one segment.
 
-The fact side may be heavily skewed (one ticker can hold a large share of all
-rows), so the equi-join key is salted: facts get a salt from their date, and
-the (small) segment table is replicated once per salt value.  A hot ticker is
-thereby spread over ``salts`` tasks.
+The segment table has at most twice as many rows as the dimension has
+versions.  When that count is within ``BROADCAST_MAX_ROWS`` the segments are
+broadcast and the facts are not shuffled at all.  Beyond it, the fact side may
+be heavily skewed (one ticker can hold a large share of all rows), so the
+equi-join key is salted: facts get a salt from their date, and the segment
+table is replicated once per salt value, spreading a hot ticker over
+``salts`` tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SALTS = 16
+# Largest segment table (rows) that is broadcast to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
 
 
 def version_days(versions: DataFrame, ticker_col: str) -> DataFrame:
@@ -35,48 +40,61 @@ def version_days(versions: DataFrame, ticker_col: str) -> DataFrame:
 
 
 def ticker_segments(versions: DataFrame, ticker_col: str) -> DataFrame:
-    """Disjoint day segments per ticker with the smallest covering StockKey and the cover count."""
+    """Disjoint day segments per ticker with the smallest covering StockKey and the cover count.
+
+    A ticker's versions are gathered into one array (bounded by the number of
+    stock files times the symbols sharing the ticker) and cut at every version
+    boundary with array functions, so the whole step is one aggregation.
+    """
     days = version_days(versions, ticker_col)
-    points = (
-        days.select("_ticker", F.col("_first").alias("_p"))
-        .unionByName(days.select("_ticker", F.date_add("_last", 1).alias("_p")))
-        .distinct()
+    per_ticker = days.groupBy("_ticker").agg(
+        F.collect_list(F.struct("_first", "_last", "StockKey", "StockCurrencyKey")).alias("_vs")
     )
-    # Per-ticker window: a ticker has at most twice as many points as versions.
-    nxt = F.lead("_p").over(Window.partitionBy("_ticker").orderBy("_p"))
-    segments = points.withColumn("_end", F.date_sub(nxt, 1)).where(F.col("_end").isNotNull())
-    cover = days.select(F.col("_ticker").alias("_vt"), F.col("_first").alias("_vf"), F.col("_last").alias("_vl"),
-                        "StockKey", "StockCurrencyKey")
-    covered = segments.join(
-        cover, (F.col("_ticker") == F.col("_vt")) & (F.col("_vf") <= F.col("_p")) & (F.col("_vl") >= F.col("_p"))
-    ).select("_ticker", "_p", "_end", "StockKey", "StockCurrencyKey")
-    return covered.groupBy("_ticker", "_p", "_end").agg(
-        F.min(F.struct("StockKey", "StockCurrencyKey")).alias("_v"),
-        F.count(F.lit(1)).cast("int").alias("matched_versions"),
-    ).select(
-        "_ticker", F.col("_p").alias("_seg_start"), F.col("_end").alias("_seg_end"),
-        F.col("_v.StockKey").alias("StockKey"), F.col("_v.StockCurrencyKey").alias("StockCurrencyKey"),
-        "matched_versions",
+    points = F.array_sort(F.array_distinct(F.flatten(
+        F.transform("_vs", lambda v: F.array(v["_first"], F.date_add(v["_last"], 1))))))
+    per_ticker = per_ticker.withColumn("_pts", points)
+
+    def segment(i):
+        start = F.col("_pts")[i]
+        cover = F.filter("_vs", lambda v: (v["_first"] <= start) & (v["_last"] >= start))
+        best = F.array_min(F.transform(cover, lambda v: F.struct(v["StockKey"], v["StockCurrencyKey"])))
+        return F.struct(start.alias("_seg_start"), F.date_sub(F.col("_pts")[i + 1], 1).alias("_seg_end"),
+                        best.alias("_best"), F.size(cover).alias("matched_versions"))
+
+    segs = F.transform(F.sequence(F.lit(0), F.size("_pts") - 2), segment)
+    return per_ticker.select("_ticker", F.inline(segs)).where(F.col("matched_versions") > 0).select(
+        "_ticker", "_seg_start", "_seg_end", F.col("_best.StockKey").alias("StockKey"),
+        F.col("_best.StockCurrencyKey").alias("StockCurrencyKey"), F.col("matched_versions").cast("int"),
     )
 
 
 def lookup_as_of(facts: DataFrame, versions: DataFrame, fact_ticker: str, fact_date: str,
-                 version_ticker: str, how: str = "left", salts: int = DEFAULT_SALTS) -> DataFrame:
+                 version_ticker: str, how: str = "left", salts: int = DEFAULT_SALTS,
+                 broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Add StockKey, StockCurrencyKey and matched_versions of the version valid on each fact's date.
 
     With ``how='left'`` unmatched facts keep null keys and ``matched_versions`` 0.
     """
-    segments = ticker_segments(versions, version_ticker).withColumn(
-        "_seg_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-    )
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(F.col(fact_date)), F.lit(salts)).cast("int"))
-    cond = (
-        (salted[fact_ticker] == segments["_ticker"])
-        & (salted["_salt"] == segments["_seg_salt"])
-        & (salted[fact_date] >= segments["_seg_start"])
-        & (salted[fact_date] <= segments["_seg_end"])
-    )
-    joined = salted.join(segments, cond, how)
-    return joined.drop("_ticker", "_seg_start", "_seg_end", "_salt", "_seg_salt").withColumn(
+    segments = ticker_segments(versions, version_ticker)
+    bounded = 2 * versions.count() <= broadcast_max_rows
+    if bounded:
+        right = F.broadcast(segments)
+        cond = (
+            (facts[fact_ticker] == right["_ticker"])
+            & (facts[fact_date] >= right["_seg_start"])
+            & (facts[fact_date] <= right["_seg_end"])
+        )
+        joined = facts.join(right, cond, how)
+    else:
+        right = segments.withColumn("_seg_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        salted = facts.withColumn("_salt", F.pmod(F.xxhash64(F.col(fact_date)), F.lit(salts)).cast("int"))
+        cond = (
+            (salted[fact_ticker] == right["_ticker"])
+            & (salted["_salt"] == right["_seg_salt"])
+            & (salted[fact_date] >= right["_seg_start"])
+            & (salted[fact_date] <= right["_seg_end"])
+        )
+        joined = salted.join(right, cond, how).drop("_salt", "_seg_salt")
+    return joined.drop("_ticker", "_seg_start", "_seg_end").withColumn(
         "matched_versions", F.coalesce(F.col("matched_versions"), F.lit(0))
     )

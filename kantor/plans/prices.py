@@ -57,33 +57,45 @@ def resolve_bars(current: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def load_prices(current: DataFrame, versions: DataFrame, rate_fact: DataFrame,
-                identity_rate: bool = False) -> PriceLoad:
-    """Split current bars into price facts, rejected bars and bars without a rate."""
+def classify_bars(current: DataFrame, versions: DataFrame, rate_fact: DataFrame,
+                  identity_rate: bool = False) -> DataFrame:
+    """Every current bar with its reject reason, matched version, local prices and rate (null if none)."""
     resolved = resolve_bars(current, versions)
-    good = resolved.where(F.col("reason").isNull())
     rates = F.broadcast(rate_fact.select(
         F.col("ConversionDateKey").alias("DateKey"), F.col("SourceCurrencyKey").alias("StockCurrencyKey"),
         F.col("SourceCurrencyToPLN_ExchangeRate").alias("_rate"),
     ))
-    priced = good.join(rates, ["DateKey", "StockCurrencyKey"], "left")
+    priced = resolved.join(rates, ["DateKey", "StockCurrencyKey"], "left")
     if identity_rate:
-        priced = priced.withColumn("_rate", F.coalesce("_rate", F.lit(1).cast(schemas.RATE)))
-    facts = priced.where(F.col("_rate").isNotNull()).select(
+        priced = priced.withColumn("_rate", F.when(F.col("StockKey").isNotNull(),
+                                                   F.coalesce("_rate", F.lit(1).cast(schemas.RATE))))
+    return priced
+
+
+def split_bars(priced: DataFrame) -> PriceLoad:
+    """Facts, rejected bars and bars without a rate from classified bars."""
+    ok = F.col("reason").isNull()
+    facts = priced.where(ok & F.col("_rate").isNotNull()).select(
         "StockKey", "DateKey", F.col("StockCurrencyKey").alias("LocalCurrencyKey"), *LOCAL,
         *[convert_money(local, "_rate").alias(pln) for local, pln in zip(LOCAL, PLN)],
         "VolumeAmount",
     )
-    no_match = priced.where(F.col("_rate").isNull()).select(
+    no_match = priced.where(ok & F.col("_rate").isNull()).select(
         "StockKey", "DateKey", "YahooTicker", F.col("StockCurrencyKey").alias("LocalCurrencyKey"), *LOCAL,
         "VolumeAmount",
     )
-    rejected = resolved.where(F.col("reason").isNotNull()).select(
+    rejected = priced.where(~ok).select(
         "YahooTicker", "Date", "fetch_id", "reason", "column", "Open", "High", "Low", "Close", "Volume",
     )
     return PriceLoad(conform(facts, schemas.FACT_PRICE), rejected, no_match)
 
 
+def load_prices(current: DataFrame, versions: DataFrame, rate_fact: DataFrame,
+                identity_rate: bool = False) -> PriceLoad:
+    """Split current bars into price facts, rejected bars and bars without a rate."""
+    return split_bars(classify_bars(current, versions, rate_fact, identity_rate))
+
+
 def run_price_load(spark: SparkSession, load: PriceLoad, fact_path: str, staging_path: str, reject_path: str,
                    no_match_path: str, versions: DataFrame, currencies: DataFrame) -> DataFrame:
     """Write rejects, the quoted no-match log and staging; check staging; publish unseen grains."""

@@ -26,11 +26,16 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     not valid JSON), 'no_rates' (no rates list), 'code_mismatch' (body code
     differs from the requested one after trimming and upper-casing).
     """
-    parsed = responses.select(
-        "response_id", "fetched_at", "code", "status",
-        F.try_parse_json("body").isNotNull().alias("_valid_json"),
+    # Spread the bodies over tasks before parsing: a response file may be one split.
+    spread = responses.repartition(int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parsed = spread.select(
+        "response_id", "fetched_at", "code", "status", "body",
         F.from_json("body", schemas.RATE_PAYLOAD, {"columnNameOfCorruptRecord": "_corrupt_record"}).alias("_p"),
     )
+    # A body the fixed schema cannot read is parsed again, schema-free, to tell bad JSON from a missing list.
+    valid_json = F.when(F.col("body").isNull(), F.lit(False)).when(
+        F.col("_p._corrupt_record").isNull(), F.lit(True)).otherwise(F.try_parse_json("body").isNotNull())
+    parsed = parsed.withColumn("_valid_json", valid_json).drop("body")
     reason = (
         F.when(F.coalesce(F.col("status") != 200, F.lit(True)), F.lit("status"))
         .when(~F.col("_valid_json"), F.lit("invalid_json"))

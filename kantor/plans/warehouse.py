@@ -1,8 +1,11 @@
 """The warehouse built from the landed inputs, as lazily composed DataFrames.
 
 ``Warehouse`` wires the loads together the way a nightly run does: currencies,
-then the stock dimension, then rates, prices and indicators.  Each property is
-computed once per object; nothing is written unless a ``run_*`` job is used.
+then the stock dimension, then rates, prices and indicators.  Tables that
+several later steps read (current bars, the rate fact, the price and indicator
+facts) are materialized once in the shared checkpoint folder, the way a
+warehouse stores a table once and lets every report read it, instead of
+recomputing the whole chain in every branch of a plan.
 """
 
 from __future__ import annotations
@@ -15,9 +18,10 @@ from pyspark.sql import functions as F
 from kantor.operators.current import current_bars
 from kantor.plans.currencies import load_currencies
 from kantor.plans.indicators import IndicatorLoad, load_indicators
-from kantor.plans.prices import PriceLoad, load_prices
+from kantor.plans.prices import PriceLoad, classify_bars, split_bars
 from kantor.plans.rates import load_rates
 from kantor.plans.stocks import merge_stock_dimension
+from kantor.session import materialize
 from kantor.sources.tables import RawInputs
 
 
@@ -35,9 +39,9 @@ class Warehouse:
     def stock_merge(self) -> tuple[DataFrame, DataFrame]:
         return merge_stock_dimension(self.raw.stock_files, self.currencies)
 
-    @property
+    @cached_property
     def versions(self) -> DataFrame:
-        return self.stock_merge[0]
+        return materialize(self.stock_merge[0])
 
     @cached_property
     def rate_load(self) -> tuple[DataFrame, DataFrame]:
@@ -53,19 +57,21 @@ class Warehouse:
 
     @cached_property
     def price_load(self) -> PriceLoad:
-        return load_prices(self.current_bars, self.versions, self.rate_fact, self.identity_rate)
+        """Every current bar classified once, then split into facts, rejects and no-match rows."""
+        return split_bars(materialize(classify_bars(self.current_bars, self.versions, self.rate_fact,
+                                                    self.identity_rate)))
 
-    @property
+    @cached_property
     def price_fact(self) -> DataFrame:
-        return self.price_load.facts
+        return materialize(self.price_load.facts)
 
     @cached_property
     def indicator_load(self) -> IndicatorLoad:
         return load_indicators(self.raw.indicator_values, self.versions, self.rate_fact)
 
-    @property
+    @cached_property
     def indicator_fact(self) -> DataFrame:
-        return self.indicator_load.facts
+        return materialize(self.indicator_load.facts)
 
     def with_symbol(self, fact: DataFrame) -> DataFrame:
         """Fact rows labelled with the StockSymbol of their version."""
