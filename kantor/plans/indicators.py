@@ -57,6 +57,13 @@ def pivot_indicators(values: DataFrame) -> DataFrame:
     return _pivot(long, ["request_id", "BloombergTicker", "date"])
 
 
+def unpivot_indicators(wide: DataFrame, ids: list[str] | None = None) -> DataFrame:
+    """Melt one column per field into long (ids..., field, value) rows, the vendor's long layout."""
+    ids = ids or ["BloombergTicker", "date"]
+    present = [f for f in FIELDS if f in wide.columns]
+    return wide.unpivot(ids, present, "field", "value")
+
+
 def latest_indicator_values(values: DataFrame) -> DataFrame:
     """Per ticker and quarter: each field from its latest request only, averaged; complete quarters only."""
     long = values.where(F.col("field").isin(FIELDS)).select(

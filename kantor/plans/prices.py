@@ -20,7 +20,6 @@ from kantor import schemas
 from kantor.functions import convert_money, date_key, is_missing, round_exact_half_even
 from kantor.operators.asof import lookup_as_of
 from kantor.operators.checks import check_columns, check_references, check_unique
-from kantor.operators.current import current_bars
 from kantor.sources.tables import conform, publish_unseen
 
 LOCAL = [f"{p}Price_LocalCurrency" for p in schemas.PRICE_COLUMNS]

@@ -13,7 +13,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kantor.operators.current import current_bars
 from kantor.plans.currencies import load_currencies
