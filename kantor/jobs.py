@@ -392,6 +392,14 @@ def warehouse_integrity_check(spark: SparkSession, root: str) -> DataFrame:
 def refresh_facts(spark: SparkSession, root: str, runs: list[str] | None = None) -> DataFrame:
     """The price fact left by the weekly incremental runs (every Monday 2016-01-04 to 2024-07-01 by default)."""
     wh = Warehouse(spark, root)
-    prices, _ = replay_refresh(spark, wh.raw.rate_responses, wh.raw.price_bars, wh.versions, wh.currencies,
-                               runs or weekly_runs())
+    prices, _, _ = replay_refresh(spark, wh.raw.rate_responses, wh.raw.price_bars, wh.versions, wh.currencies,
+                                  runs or weekly_runs())
     return prices
+
+
+def refresh_indicator_facts(spark: SparkSession, root: str, runs: list[str] | None = None) -> DataFrame:
+    """The indicator fact left by the weekly incremental runs, by the same watermark rule as prices."""
+    wh = Warehouse(spark, root)
+    _, _, indicators = replay_refresh(spark, wh.raw.rate_responses, wh.raw.price_bars, wh.versions, wh.currencies,
+                                      runs or weekly_runs(), wh.raw.indicator_values)
+    return indicators
