@@ -60,9 +60,10 @@ class Warehouse:
         return split_bars(materialize(classify_bars(self.current_bars, self.versions, self.rate_fact,
                                                     self.identity_rate)))
 
-    @cached_property
+    @property
     def price_fact(self) -> DataFrame:
-        return materialize(self.price_load.facts)
+        """The price fact: a filter over the bars classified (and materialized) once."""
+        return self.price_load.facts
 
     @cached_property
     def indicator_load(self) -> IndicatorLoad:
