@@ -142,3 +142,97 @@ def price_movers(facts: dict[tuple, dict], k: int = 100) -> list[dict]:
                     "ClosePrice_PLN": row["ClosePrice_PLN"], "PctChange": cut - 1})
     out.sort(key=lambda r: (-abs(r["PctChange"]), r["StockKey"]))
     return out[:k]
+
+
+INDICATOR_FIELDS = ("NET_INCOME", "CUR_RATIO", "EBITDA", "OPER_MARGIN", "PROF_MARGIN", "RETURN_ON_ASSET",
+                    "SALES_REV_TURN")
+
+
+def indicator_fact(values: list[dict], versions: list[dict], rates: dict[tuple, Decimal]) -> dict[tuple, dict]:
+    """Indicator facts keyed by (StockKey, QuarterDateKey): latest request per field, averaged, then converted."""
+    latest: dict[tuple, tuple] = {}
+    groups: dict[tuple, list] = {}
+    for r in values:
+        if r["field"] not in INDICATOR_FIELDS:
+            continue
+        ticker = _trim(r["BloombergTicker"]).upper()
+        key = (ticker, r["date"], r["field"])
+        order = (r["fetched_at"], r["request_id"])
+        if key not in latest or order > latest[key]:
+            latest[key] = order
+        groups.setdefault((key, order), []).append(r["value"])
+    wide: dict[tuple, dict] = {}
+    for (ticker, day, field), order in latest.items():
+        vals = [v for v in groups[((ticker, day, field), order)] if v is not None and v == v]
+        if vals:
+            wide.setdefault((ticker, day), {})[field] = sum(vals) / len(vals)
+    out = {}
+    for (ticker, day), fields in wide.items():
+        if len(fields) < len(INDICATOR_FIELDS):
+            continue
+        v = version_on(versions, "BloombergTicker", ticker, day)
+        if v is None:
+            continue
+        key = date_key(day)
+        rate = rates.get((key, v["StockCurrencyKey"]))
+        if rate is None:
+            continue
+        row = {"StockKey": v["StockKey"], "QuarterDateKey": key, "LocalCurrencyKey": v["StockCurrencyKey"]}
+        for field, name in (("NET_INCOME", "NetIncome"), ("EBITDA", "EBITDA"), ("SALES_REV_TURN", "Revenue")):
+            local = exact_half_even(fields[field])
+            row[f"{name}_LocalCurrency"] = local
+            row[f"{name}_PLN"] = half_up(local * rate)
+        for field, name in (("PROF_MARGIN", "ProfitMargin"), ("OPER_MARGIN", "OperatingMargin"),
+                            ("RETURN_ON_ASSET", "ReturnOnAsset"), ("CUR_RATIO", "CurrentRatio")):
+            row[name] = exact_half_even(fields[field])
+        out[(row["StockKey"], key)] = row
+    return out
+
+
+def daily_returns(facts: dict[tuple, dict], versions: list[dict]) -> dict[tuple, tuple]:
+    """(symbol, DateKey) -> (PreviousDateKey, return_local, return_pln) over each symbol's rows."""
+    symbol_of = {v["StockKey"]: v["StockSymbol"] for v in versions}
+    series: dict[str, list] = {}
+    for (stock, day), row in facts.items():
+        series.setdefault(symbol_of[stock], []).append((day, row))
+    out = {}
+    for symbol, rows in series.items():
+        rows.sort(key=lambda x: x[0])
+        for (prev_day, prev), (day, row) in zip(rows, rows[1:]):
+            def ret(col):
+                before = prev[col]
+                return None if before == 0 else float(row[col]) / float(before) - 1
+            out[(symbol, day)] = (prev_day, ret("ClosePrice_LocalCurrency"), ret("ClosePrice_PLN"))
+    return out
+
+
+def monthly_ohlc(facts: dict[tuple, dict], versions: list[dict]) -> dict[tuple, tuple]:
+    symbol_of = {v["StockKey"]: v["StockSymbol"] for v in versions}
+    months: dict[tuple, list] = {}
+    for (stock, day), row in facts.items():
+        months.setdefault((symbol_of[stock], day // 100), []).append((day, row))
+    out = {}
+    for key, rows in months.items():
+        rows.sort(key=lambda x: x[0])
+        out[key] = (rows[0][1]["OpenPrice_LocalCurrency"], max(r["HighPrice_LocalCurrency"] for _, r in rows),
+                    min(r["LowPrice_LocalCurrency"] for _, r in rows), rows[-1][1]["ClosePrice_LocalCurrency"],
+                    sum(r["VolumeAmount"] for _, r in rows), len(rows))
+    return out
+
+
+def volume_movers(facts: dict[tuple, dict], k: int = 100) -> list[tuple]:
+    from fractions import Fraction
+
+    dates = sorted({key[1] for key in facts}, reverse=True)[:2]
+    if len(dates) < 2:
+        return []
+    latest, prev = dates
+    scored = []
+    for (stock, day), row in facts.items():
+        if day != latest or (stock, prev) not in facts or facts[(stock, prev)]["VolumeAmount"] <= 0:
+            continue
+        change = Fraction(row["VolumeAmount"], facts[(stock, prev)]["VolumeAmount"]) - 1
+        shown = Decimal(change.numerator) / Decimal(change.denominator)
+        scored.append((-abs(change), stock, half_up(shown, 4), row["VolumeAmount"]))
+    scored.sort()
+    return [(stock, latest, volume, pct) for _, stock, pct, volume in scored[:k]]

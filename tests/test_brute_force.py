@@ -75,3 +75,39 @@ def test_load_partitions_current_bars(case):
     load = wh.price_load
     total = load.facts.count() + load.rejected.count() + load.no_match.count()
     assert total == wh.current_bars.count()
+
+
+def _indicator_inputs(root, versions, rates):
+    con = _duck(root)
+    values = _dicts(con, "SELECT * FROM indicator_values")
+    return brute.indicator_fact(values, versions, rates)
+
+
+def test_indicator_fact_matches_replay(case):
+    root, wh, (versions, rates, _) = case
+    want = _indicator_inputs(root, versions, rates)
+    got = {(r["StockKey"], r["QuarterDateKey"]): r.asDict() for r in wh.indicator_fact.collect()}
+    assert set(got) == set(want) and len(want) > 0
+    for key, row in want.items():
+        for col, value in row.items():
+            assert got[key][col] == value, (key, col, got[key][col], value)
+
+
+def test_fact_reports_match_replay(case):
+    from kantor.plans import reports
+
+    _, wh, (versions, rates, current) = case
+    facts = brute.price_fact(current, versions, rates)
+    returns = reports.daily_returns(wh.with_symbol(wh.price_fact)).collect()
+    want = brute.daily_returns(facts, versions)
+    assert len(returns) == len(want)
+    for r in returns:
+        prev, local, pln = want[(r.StockSymbol, r.DateKey)]
+        assert r.PreviousDateKey == prev
+        assert (r.return_local is None and local is None) or abs(r.return_local - local) < 1e-12
+        assert (r.return_pln is None and pln is None) or abs(r.return_pln - pln) < 1e-12
+    monthly = {(r.StockSymbol, r.month_key): tuple(r)[2:] for r in reports.monthly_ohlc(wh.with_symbol(wh.price_fact))
+               .collect()}
+    assert monthly == brute.monthly_ohlc(facts, versions)
+    got = [tuple(r) for r in movers.volume_movers(wh.price_fact).collect()]
+    assert sorted(got) == sorted(brute.volume_movers(facts))
