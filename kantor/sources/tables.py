@@ -62,24 +62,33 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A written table, or an empty one with the schema when nothing was written yet."""
+    """A written table (its schema's columns), or an empty one with the schema when nothing was written yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        # Nothing written yet, or only empty appends so far.
+        if any(tag in str(exc) for tag in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA")):
             return empty_table(spark, schema)
         raise
 
 
+# Fact tables are partitioned by the year of their date key, so readers filtering on
+# dates (watermarks, the latest dates of a report) prune whole years.
+PARTITION_COLUMN = "year"
+
+
 def publish_unseen(spark: SparkSession, staged: DataFrame, fact_path: str, grain: list[str],
                    schema: StructType) -> DataFrame:
     """Append the staged rows whose grain the fact table does not hold yet.
 
     The staged frame must already be written (a staging table), so the anti join
     reads a stable input.  Re-running the publish after a failure appends only
-    what is still missing, so no grain is ever published twice.
+    what is still missing, so no grain is ever published twice.  The table is
+    partitioned by the year of its first date-key column in ``grain``.
     """
+    date_col = [c for c in grain if c.endswith("DateKey")][0]
     existing = read_table(spark, fact_path, schema).select(*grain)
     unseen = staged.join(existing, on=grain, how="left_anti")
-    conform(unseen, schema).write.mode("append").parquet(fact_path)
-    return spark.read.schema(schema).parquet(fact_path)
+    out = conform(unseen, schema).withColumn(PARTITION_COLUMN, F.expr(f"{date_col} div 10000").cast("int"))
+    out.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(fact_path)
+    return read_table(spark, fact_path, schema)
