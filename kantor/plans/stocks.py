@@ -49,7 +49,9 @@ def split_stock_rows(files: DataFrame, currencies: DataFrame) -> tuple[DataFrame
     A symbol is rejected for a file when its distinct rows differ, when its
     currency is not in the dimension, or when a text exceeds its width.
     """
-    rows = normalized_stock_rows(files).dropDuplicates([*FILE, *schemas.STOCK_FILE_COLUMNS])
+    # Every later step groups or orders rows within a symbol: one shuffle by symbol serves them all.
+    rows = normalized_stock_rows(files).repartition("StockSymbol").dropDuplicates(
+        [*FILE, *schemas.STOCK_FILE_COLUMNS])
     per_symbol = Window.partitionBy(*FILE, "StockSymbol")
     rows = rows.withColumn("_variants", F.count(F.lit(1)).over(per_symbol))
     cur = F.broadcast(currencies.select(F.col("CurrencyCode").alias("StockCurrency"),
