@@ -142,3 +142,22 @@ SELECT CurrencyCode,
        coalesce(strptime(k::VARCHAR, '%Y%m%d')::DATE, DATE '2002-01-01') AS Date
 FROM dim LEFT JOIN m ON m.SourceCurrencyKey = dim.CurrencyKey WHERE CurrencyCode <> 'PLN'
 """)
+
+WRITE_RATE_EXTRACT_SQL = _trimmed(f"""
+WITH r AS ({RATE_FACT_SQL}), dim AS ({CURRENCY_DIMENSION_SQL}),
+t AS (SELECT CurrencyCode, ConversionDateKey,
+             regexp_replace(CAST(SourceCurrencyToPLN_ExchangeRate AS VARCHAR), '0+$', '') AS s
+      FROM r JOIN dim ON r.SourceCurrencyKey = dim.CurrencyKey)
+SELECT CurrencyCode AS SourceCurrency, ConversionDateKey,
+       CAST(ConversionDateKey AS VARCHAR) || ';' ||
+       replace(CASE WHEN s LIKE '%.' THEN s || '0' ELSE s END, '.', ',') || ';' || CurrencyCode AS line
+FROM t
+""")
+
+RATE_REQUEST_WINDOWS_SQL = _trimmed(f"""
+WITH w AS ({RATE_WATERMARKS_SQL}),
+s AS (SELECT CurrencyCode, (Date + 1)::DATE AS start_date FROM w WHERE Date + 1 < DATE '2024-07-01'),
+x AS (SELECT CurrencyCode,
+             unnest(generate_series(start_date, DATE '2024-06-30', INTERVAL 94 DAY))::DATE AS window_start FROM s)
+SELECT CurrencyCode, window_start, least(DATE '2024-07-01', (window_start + 93)::DATE) AS window_end FROM x
+""")
