@@ -10,6 +10,7 @@ recomputing the whole chain in every branch of a plan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +47,20 @@ class Warehouse:
     def rate_load(self) -> tuple[DataFrame, DataFrame]:
         return load_rates(self.raw.rate_responses, self.currencies)
 
-    @property
+    @cached_property
     def rate_fact(self) -> DataFrame:
-        return self.rate_load[0]
+        """The rate fact, materialized once (bounded by currencies x calendar days)."""
+        return materialize(self.rate_load[0])
+
+    def dimensions_ready(self) -> None:
+        """Build the stock versions and the rate fact concurrently.
+
+        Both are small and independent; submitting their jobs from two threads
+        lets Spark run them side by side instead of one after the other.
+        """
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            for done in [pool.submit(lambda: self.versions), pool.submit(lambda: self.rate_fact)]:
+                done.result()
 
     @cached_property
     def current_bars(self) -> DataFrame:
@@ -57,6 +69,7 @@ class Warehouse:
     @cached_property
     def price_load(self) -> PriceLoad:
         """Every current bar classified once, then split into facts, rejects and no-match rows."""
+        self.dimensions_ready()
         return split_bars(materialize(classify_bars(self.current_bars, self.versions, self.rate_fact,
                                                     self.identity_rate)))
 
@@ -67,6 +80,7 @@ class Warehouse:
 
     @cached_property
     def indicator_load(self) -> IndicatorLoad:
+        self.dimensions_ready()
         return load_indicators(self.raw.indicator_values, self.versions, self.rate_fact)
 
     @cached_property
