@@ -217,3 +217,10 @@ def test_latest_request_wins_per_field(spark):
     df = spark.createDataFrame(rows, schemas.INDICATOR_VALUES)
     out = latest_indicator_values(df).collect()
     assert len(out) == 1 and out[0].SALES_REV_TURN == 7.0 and out[0].NET_INCOME == 1.0
+
+
+def test_extract_empty_number_retained_as_null(spark):
+    header = "ConversionDateKey;SourceCurrencyToPLN_ExchangeRate;SourceCurrency"
+    rows = [(1, "rates.csv", "rates", 1, header), (1, "rates.csv", "rates", 2, "20230602;;CHF")]
+    out = load_extract_files(spark.createDataFrame(rows, schemas.EXTRACT_LINES), retain_nulls=True).collect()
+    assert out[0].error_code is None and out[0].numbers == [None]
