@@ -2,10 +2,11 @@
 
 ``Warehouse`` wires the loads together the way a nightly run does: currencies,
 then the stock dimension, then rates, prices and indicators.  Tables that
-several later steps read (current bars, the rate fact, the price and indicator
-facts) are materialized once in the shared checkpoint folder, the way a
-warehouse stores a table once and lets every report read it, instead of
-recomputing the whole chain in every branch of a plan.
+several later steps read (the stock versions, the rate fact, the classified
+price bars and the indicator fact) are materialized once in the shared
+checkpoint folder, the way a warehouse stores a table once and lets every
+report read it, instead of recomputing the whole chain in every branch of a
+plan.
 """
 
 from __future__ import annotations
