@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from kantor import jobs
-from kantor.plans import audits_sql, rates_sql
+from kantor.plans import audits_sql, indicators_sql, rates_sql
 from kantor.plans.warehouse import Warehouse
 from tests.oracle import assert_same
 
@@ -27,7 +27,7 @@ CASES = [
     ("fill_rate_gaps", rates_sql.FILL_RATE_GAPS_SQL),
     ("fx_monthly_average", rates_sql.FX_MONTHLY_AVERAGE_SQL),
     ("rate_watermarks", rates_sql.RATE_WATERMARKS_SQL),
-    ("pivot_indicators", audits_sql.PIVOT_INDICATORS_SQL),
+    ("pivot_indicators", indicators_sql.PIVOT_INDICATORS_SQL),
     ("write_rate_extract", rates_sql.WRITE_RATE_EXTRACT_SQL),
     ("rate_request_windows", rates_sql.RATE_REQUEST_WINDOWS_SQL),
 ]
