@@ -16,14 +16,24 @@ from kantor.operators import movers
 from kantor.operators.calendar import build_date_dimension as calendar_dimension
 from kantor.plans import audits, reports, stock_reports, watermarks
 from kantor.plans.currencies import run_currency_load
-from kantor.plans.indicators import latest_indicator_values, pivot_indicators as pivot_indicator_rows, \
-    run_indicator_load
+from kantor.plans.indicators import (
+    latest_indicator_values,
+    pivot_indicators as pivot_indicator_rows,
+    run_indicator_load,
+)
 from kantor.plans.integrity import warehouse_integrity
 from kantor.plans.prices import run_price_load
 from kantor.plans.refresh import replay_refresh, weekly_runs
-from kantor.plans.rates import fill_rate_gaps as fill_rate_gap_rows, flatten_rate_payloads as flatten_rows, \
-    fx_monthly_average as fx_monthly_rows, rate_gap_report as rate_gap_rows, rates_with_codes, \
-    rejected_responses, run_rate_load
+from kantor.plans.rates import (
+    fill_rate_gaps as fill_rate_gap_rows,
+    flatten_rate_payloads as flatten_rows,
+    fx_monthly_average as fx_monthly_rows,
+    rate_gap_report as rate_gap_rows,
+    rate_revision_report as rate_revision_rows,
+    rates_with_codes,
+    rejected_responses,
+    run_rate_load,
+)
 from kantor.plans.stocks import run_stock_merge
 from kantor.plans.warehouse import Warehouse
 from kantor.session import scratch_path
@@ -110,6 +120,11 @@ def rate_gap_report(spark: SparkSession, root: str) -> DataFrame:
     return rate_gap_rows(RawInputs(spark, root).rate_responses)
 
 
+def rate_revision_report(spark: SparkSession, root: str) -> DataFrame:
+    """Quote dates whose mid was revised by a later rate-service response."""
+    return rate_revision_rows(RawInputs(spark, root).rate_responses)
+
+
 def fx_monthly_average(spark: SparkSession, root: str) -> DataFrame:
     """Each currency's PLN rate per month: mean, extremes and days covered."""
     wh = Warehouse(spark, root)

@@ -143,6 +143,29 @@ def rate_gap_report(responses: DataFrame, min_gap_days: int = 3) -> DataFrame:
     )
 
 
+def rate_revision_report(responses: DataFrame) -> DataFrame:
+    """Quote dates whose mid changed between responses: first and current mid and the change.
+
+    Per code (trimmed, upper-cased) and effective date, over usable responses
+    with a mid: ``responses`` counts the responses quoting it, ``first_mid`` is
+    the mid of the earliest (fetched_at, response_id, position), ``last_mid``
+    that of the latest, which is the one the rate load uses.  Only dates quoted
+    with at least two distinct mids are listed.
+    """
+    quotes = flatten_rate_payloads(responses).withColumn("code", norm_key("code")).where(
+        F.col("effective_date").isNotNull() & F.col("code").isNotNull() & F.col("mid").isNotNull())
+    order = F.struct("fetched_at", "response_id", "position")
+    per_date = quotes.groupBy("code", "effective_date").agg(
+        F.count_distinct("response_id").alias("responses"),
+        F.min_by("mid", order).alias("first_mid"), F.max_by("mid", order).alias("last_mid"),
+        F.min("mid").alias("_lo"), F.max("mid").alias("_hi"),
+    )
+    return per_date.where(F.col("_lo") != F.col("_hi")).select(
+        "code", "effective_date", "responses", "first_mid", "last_mid",
+        F.when(F.col("first_mid") != 0, F.col("last_mid") / F.col("first_mid") - 1).alias("change"),
+    )
+
+
 def fx_monthly_average(rate_fact: DataFrame, currencies: DataFrame) -> DataFrame:
     """Per currency and month: mean daily rate (filled days included), extremes and days covered."""
     rates = rates_with_codes(rate_fact, currencies).withColumn(

@@ -161,3 +161,16 @@ x AS (SELECT CurrencyCode,
              unnest(generate_series(start_date, DATE '2024-06-30', INTERVAL 94 DAY))::DATE AS window_start FROM s)
 SELECT CurrencyCode, window_start, least(DATE '2024-07-01', (window_start + 93)::DATE) AS window_end FROM x
 """)
+
+RATE_REVISION_REPORT_SQL = _trimmed(f"""
+WITH f AS ({FLATTEN_RATE_PAYLOADS_SQL}),
+q AS (SELECT upper(trim(code)) AS code, effective_date, response_id, fetched_at, position, mid FROM f
+      WHERE effective_date IS NOT NULL AND code IS NOT NULL AND mid IS NOT NULL)
+SELECT code, effective_date, count(DISTINCT response_id)::BIGINT AS responses,
+       arg_min(mid, (fetched_at, response_id, position)) AS first_mid,
+       arg_max(mid, (fetched_at, response_id, position)) AS last_mid,
+       CASE WHEN arg_min(mid, (fetched_at, response_id, position)) <> 0
+            THEN arg_max(mid, (fetched_at, response_id, position))
+                 / arg_min(mid, (fetched_at, response_id, position)) - 1 END AS change
+FROM q GROUP BY code, effective_date HAVING min(mid) <> max(mid)
+""")

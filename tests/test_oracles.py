@@ -30,6 +30,7 @@ CASES = [
     ("pivot_indicators", indicators_sql.PIVOT_INDICATORS_SQL),
     ("write_rate_extract", rates_sql.WRITE_RATE_EXTRACT_SQL),
     ("rate_request_windows", rates_sql.RATE_REQUEST_WINDOWS_SQL),
+    ("rate_revision_report", rates_sql.RATE_REVISION_REPORT_SQL),
 ]
 
 
