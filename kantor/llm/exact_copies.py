@@ -90,6 +90,8 @@ def _update_state(spark: SparkSession, state_dir: str) -> None:
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", str(STATE_MEMORY_MB))
+    # Many partitions with little state each would otherwise reserve far more disk than they fill.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     schema = spark.read.parquet(f"{state_dir}/arrivals").schema
     keyed = (
         session.readStream.schema(schema).parquet(f"{state_dir}/arrivals")
