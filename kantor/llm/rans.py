@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BinaryType, IntegerType, LongType, StructField, StructType)
 
-from kantor.llm.fragments import byte_level_encoder
+from kantor.llm.fragments import byte_level_encoder, token_bytes
 from kantor.session import scratch_path
 
 SCALE_BITS = 20
@@ -126,10 +126,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     scratch = scratch_path(spark, "token-ids")
     _tokenize(docs.select(id_col, text_col), tokenizer_json, end_id).write.parquet(scratch)
     ids = spark.read.parquet(scratch)
-    counts = ids.select("ids").mapInArrow(_count_ids, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    counts.coalesce(1).write.parquet(f"{path}/frequencies")  # one row per token of the vocabulary
+    width = _width(tokenizer_json)
+    _count_ids(ids, width).coalesce(1).write.parquet(f"{path}/frequencies")  # one row per token of the vocabulary
     coder = _coder(spark, path)
-    _encode_blocks(ids.repartitionByRange(id_col).sortWithinPartitions(id_col), coder).write.parquet(f"{path}/blocks")
+    _encode_blocks(ids.repartitionByRange(id_col).sortWithinPartitions(id_col), coder, width).write.parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -161,26 +161,37 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
+    """(id, ids): every text's ids and the end id in the fewest bytes that hold the vocabulary."""
     schema = StructType([docs.schema[0], StructField("ids", BinaryType())])
-    end = np.array([end_id], "<u4").tobytes()
+    width = _width(tokenizer_json)
+    end = np.array([end_id], width).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_level_encoder(tokenizer_json)
         for batch in batches:
-            ids = pa.array([x + end for x in encoder.encode(batch.column(1))], pa.binary())
+            narrow = (np.frombuffer(x, "<u4").astype(width).tobytes() for x in encoder.encode(batch.column(1)))
+            ids = pa.array([x + end for x in narrow], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=schema.names)
 
     return docs.mapInArrow(encode, schema)
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
-    for batch in batches:
-        found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=len(counts))
-        found[:len(counts)] += counts
-        counts = found
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(counts[seen])], names=["id", "n"])
+def _width(tokenizer_json: str) -> str:
+    return "<u2" if len(token_bytes(tokenizer_json)) <= 1 << 16 else "<u4"
+
+
+def _count_ids(ids: DataFrame, width: str) -> DataFrame:
+    """(id, n): how often each token id occurs in all documents."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, np.int64)
+        for batch in batches:
+            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), width), minlength=len(counts))
+            found[:len(counts)] += counts
+            counts = found
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(counts[seen])], names=["id", "n"])
+
+    return ids.select("ids").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def _coder(spark: SparkSession, path: str) -> Coder:
@@ -188,7 +199,7 @@ def _coder(spark: SparkSession, path: str) -> Coder:
     return Coder(scale_frequencies(np.array([r.id for r in rows], np.int64), np.array([r.n for r in rows], np.int64)))
 
 
-def _encode_blocks(ids: DataFrame, coder: Coder) -> DataFrame:
+def _encode_blocks(ids: DataFrame, coder: Coder, width: str) -> DataFrame:
     """Blocks of whole documents in the order of the rows, at least ``BLOCK_IDS`` ids each but the last."""
     schema = StructType([
         StructField("part", IntegerType()), StructField("start_in_part", LongType()), StructField("n_ids", LongType()),
@@ -199,11 +210,12 @@ def _encode_blocks(ids: DataFrame, coder: Coder) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
+        size_of_id = np.dtype(width).itemsize
         part, start, docs, parts, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def block() -> pa.RecordBatch:
-            raw = np.frombuffer(b"".join(parts), "<u4")
-            values = [[part], [start], [len(raw)], [docs], [[len(p) // 4 for p in parts]], [coder.encode(raw)]]
+            raw = np.frombuffer(b"".join(parts), width).astype("<u4")
+            values = [[part], [start], [len(raw)], [docs], [[len(p) // size_of_id for p in parts]], [coder.encode(raw)]]
             return pa.RecordBatch.from_arrays(
                 [pa.array(v, t) for v, t in zip(values, kinds, strict=True)], names=schema.names)
 
@@ -212,7 +224,7 @@ def _encode_blocks(ids: DataFrame, coder: Coder) -> DataFrame:
             for doc, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 docs.append(doc)
                 parts.append(found)
-                size += len(found) // 4
+                size += len(found) // size_of_id
                 if size >= BLOCK_IDS:
                     yield block()
                     start, docs, parts, size = start + size, [], [], 0
