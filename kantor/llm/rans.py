@@ -139,7 +139,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("_n"))  # one row per written partition
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = parts.select("part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
-    placed = blocks.join(firsts, "part").select(
+    placed = blocks.join(F.broadcast(firsts), "part").select(
         (F.col("_first") + F.col("start_in_part")).alias("start"), "docs", "lengths", "payload")
     doc_id = blocks.schema["docs"].dataType.elementType
     schema = StructType([StructField("doc_id", doc_id), StructField("start", LongType()),
