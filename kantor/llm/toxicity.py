@@ -249,13 +249,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, texts_per_label: int = 20
 
     The texts are those whose ids have the smallest hashes; rows without label are passed over.
     """
-    labelled = docs.select(id_col, text_col).join(
-        labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).alias("_label")), id_col)
-    texts, marks = [], []
-    for label in (0, 1):
-        rows = labelled.where(F.col("_label") == label).orderBy(F.xxhash64(id_col), text_col).limit(texts_per_label).collect()
-        texts += [r[1] or "" for r in rows]
-        marks += [label] * len(rows)
+    marked = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).alias("_label"))
+    known = docs.select(id_col).join(marked, id_col).distinct()
+    chosen = [known.where(F.col("_label") == label).orderBy(F.xxhash64(id_col), id_col).limit(texts_per_label) for label in (0, 1)]
+    # The chosen ids are few by the given bound; their texts alone travel.
+    rows = docs.select(id_col, text_col).join(F.broadcast(chosen[0].unionByName(chosen[1])), id_col).orderBy(id_col, text_col).collect()
+    texts, marks = [r[1] or "" for r in rows], [r[2] for r in rows]
     if len(set(marks)) < 2:
         raise ValueError("training needs texts of both labels")
     return train(texts, np.array(marks, np.float32))
