@@ -99,12 +99,12 @@ def page_lines(html: str | None) -> list[tuple[str, int]]:
     return parser.found
 
 
-def shared_lines(own: list[str], other: list[str]) -> set[int]:
+def shared_lines(own: list, other: list) -> set[int]:
     """Positions in ``own`` of one longest common subsequence with ``other``.
 
     A row of the usual table is held as one integer whose zero bits mark where the length grows.
     """
-    places: dict[str, int] = {}
+    places: dict = {}
     for at, line in enumerate(other):
         places[line] = places.get(line, 0) | 1 << at
     full = (1 << len(other)) - 1
@@ -133,7 +133,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     compare with and keeps all lines that the markup leaves open.
     """
     spark = pages.sparkSession
-    parsed_path, order_path = scratch_path(spark, "page-lines"), scratch_path(spark, "page-order")
+    parsed_path, order_path, shared_path = (scratch_path(spark, name) for name in ("page-lines", "page-order", "shared-lines"))
     address = F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), "^[A-Za-z][A-Za-z0-9+.-]*://", "")
     host = F.lower(F.regexp_extract(address, "^[^/?#]*", 0))
     path = F.regexp_extract(address, "^[^/?#]*([^?#]*)", 1)
@@ -145,16 +145,17 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     )
     parsed = spark.read.parquet(parsed_path)
     neighbours = _neighbours(parsed.select("host", "path", "row"), order_path)
-    others = parsed.select(F.col("row").alias("neighbour"), _open_lines().alias("others"))
-    compared = parsed.join(neighbours, "row").join(others, "neighbour", "left").select("page_id", "url", "lines", "states", "others")
-    found = compared.mapInArrow(_difference, f"page_id {pages.schema[id_col].dataType.simpleString()}, url string, text string")
-    return found.withColumnsRenamed({"page_id": id_col, "url": url_col})
-
-
-def _open_lines():
-    """The lines that markup leaves open."""
-    pairs = F.filter(F.arrays_zip("lines", "states"), lambda pair: pair["states"] == OPEN)
-    return F.transform(pairs, lambda pair: pair["lines"])
+    lines = parsed.select("row", "states", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"))
+    others = lines.select(F.col("row").alias("neighbour"), F.col("states").alias("other_states"), F.col("hashes").alias("other_hashes"))
+    compared = lines.join(neighbours, "row").join(others, "neighbour", "left")
+    compared.select("row", "states", "hashes", "other_states", "other_hashes").mapInArrow(
+        _difference, "row long, shared array<int>").write.parquet(shared_path)
+    shared = F.coalesce("shared", F.array().cast("array<int>"))
+    placed = F.transform(F.arrays_zip("lines", "states"), lambda pair, at: F.struct(
+        pair["lines"].alias("line"), ((pair["states"] != DROPPED) & ~F.array_contains(shared, at)).alias("stays")))
+    text = F.array_join(F.transform(F.filter(placed, lambda line: line["stays"]), lambda line: line["line"]), "\n")
+    return parsed.join(spark.read.parquet(shared_path), "row", "left").select(
+        F.col("page_id").alias(id_col), F.col("url").alias(url_col), text.alias("text"))
 
 
 def _neighbours(keys: DataFrame, path: str) -> DataFrame:
@@ -187,10 +188,14 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For pages that share lines with their neighbour, the places of those that markup leaves open."""
     for batch in batches:
-        texts = []
-        for lines, states, others in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True):
-            undecided = [at for at, state in enumerate(states) if state == OPEN]
-            shared = {undecided[i] for i in shared_lines([lines[at] for at in undecided], others or [])}
-            texts.append("\n".join(line for at, line in enumerate(lines) if states[at] != DROPPED and at not in shared))
-        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
+        rows, places = [], []
+        for row, states, hashes, other_states, other_hashes in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            own = [at for at, state in enumerate(states) if state != KEPT]
+            other = [h for h, state in zip(other_hashes or [], other_states or [], strict=True) if state != KEPT]
+            found = [own[i] for i in sorted(shared_lines([hashes[at] for at in own], other)) if states[own[i]] == OPEN]
+            if found:
+                rows.append(row)
+                places.append(found)
+        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(places, pa.list_(pa.int32()))], names=["row", "shared"])
