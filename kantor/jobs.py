@@ -22,6 +22,7 @@ from kantor.plans.indicators import (
     run_indicator_load,
 )
 from kantor.plans.integrity import warehouse_integrity
+from kantor.plans.prices import price_rejects as rejected_bars
 from kantor.plans.prices import run_price_load
 from kantor.plans.refresh import replay_refresh, weekly_runs
 from kantor.plans.rates import (
@@ -36,7 +37,7 @@ from kantor.plans.rates import (
 )
 from kantor.plans.stocks import run_stock_merge
 from kantor.plans.warehouse import Warehouse
-from kantor.session import scratch_path
+from kantor.session import scratch_path, store
 from kantor.sources import extracts
 from kantor.sources.tables import RawInputs
 
@@ -147,6 +148,17 @@ def load_prices(spark: SparkSession, root: str) -> DataFrame:
                           wh.versions, wh.currencies)
 
 
+def price_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Current bars that the price load rejects; fails unless facts, rejects and no-match rows are all current bars."""
+    wh = Warehouse(spark, root)
+    load = wh.price_load
+    rejects = store(rejected_bars(load), "price-rejects")
+    parts = load.facts.count() + load.no_match.count() + rejects.count()
+    if parts != wh.current_bars.count():
+        raise ValueError("facts, rejects and no-match rows do not add up to the current bars")
+    return rejects
+
+
 def unconverted_prices(spark: SparkSession, root: str) -> DataFrame:
     """Bars tied to a stock that found no exchange rate; also written as a quoted CSV log."""
     no_match = Warehouse(spark, root).price_load.no_match

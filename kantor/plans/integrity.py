@@ -27,7 +27,7 @@ def _broken_references(child: DataFrame, refs: list[tuple[str, DataFrame, str]])
     for i, (col, parent, parent_col) in enumerate(refs):
         marker = f"_ok{i}"
         keys = parent.select(F.col(parent_col).alias(col)).distinct().withColumn(marker, F.lit(True))
-        flagged = flagged.join(F.broadcast(keys), col, "left")
+        flagged = flagged.join(keys, col, "left")
         flags.append(F.col(marker).isNull())
     broken = reduce(lambda a, b: a | b, flags)
     return flagged.agg(F.count_if(broken).cast("long").alias("violations")).select(

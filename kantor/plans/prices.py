@@ -35,20 +35,20 @@ class PriceLoad:
 
 def resolve_bars(current: DataFrame, versions: DataFrame) -> DataFrame:
     """Current bars with a reject reason (or null), the matched version and local prices."""
-    missing_price = F.coalesce(*[F.when(is_missing(c), F.lit(c)) for c in schemas.PRICE_COLUMNS])
+    missing = F.coalesce(*[F.when(is_missing(c), F.lit(c)) for c in schemas.PRICE_COLUMNS],
+                         F.when(F.col("Volume").isNull(), F.lit("Volume")))
     checked = current.select(
         "*",
         F.when(F.col("conflict"), F.lit("conflict"))
-        .when(missing_price.isNotNull(), F.lit("missing_price"))
-        .when(F.col("Volume").isNull(), F.lit("missing_volume")).alias("reason"),
-        F.when(F.col("conflict"), F.lit(None).cast("string"))
-        .when(missing_price.isNotNull(), missing_price)
-        .when(F.col("Volume").isNull(), F.lit("Volume")).alias("column"),
+        .when(missing.isNotNull(), F.lit("missing")).alias("reason"),
+        F.when(~F.col("conflict"), missing).alias("column"),
     )
     matched = lookup_as_of(checked, versions, "YahooTicker", "Date", "YahooTicker")
-    return matched.withColumn(
-        "reason", F.when(F.col("reason").isNull() & F.col("StockKey").isNull(), F.lit("unmatched")).otherwise(F.col("reason"))
-    ).select(
+    unmatched = F.col("reason").isNull() & F.col("StockKey").isNull()
+    return matched.withColumns({
+        "reason": F.when(unmatched, F.lit("unmatched")).otherwise(F.col("reason")),
+        "column": F.when(unmatched, F.lit("YahooTicker")).otherwise(F.col("column")),
+    }).select(
         "*",
         date_key("Date").alias("DateKey"),
         *[round_exact_half_even(p, 2, "decimal(19,4)").alias(f"{p}Price_LocalCurrency") for p in schemas.PRICE_COLUMNS],
@@ -68,7 +68,15 @@ def classify_bars(current: DataFrame, versions: DataFrame, rate_fact: DataFrame,
     if identity_rate:
         priced = priced.withColumn("_rate", F.when(F.col("StockKey").isNotNull(),
                                                    F.coalesce("_rate", F.lit(1).cast(schemas.RATE))))
-    return priced
+    # An infinite price, or one too large for money before or after conversion, has no exact value.
+    too_large = F.coalesce(*[
+        F.when(F.col(local).isNull() | (F.col("_rate").isNotNull() & convert_money(local, "_rate").isNull()), F.lit(price))
+        for price, local in zip(schemas.PRICE_COLUMNS, LOCAL)])
+    overflows = F.col("reason").isNull() & too_large.isNotNull()
+    return priced.withColumns({
+        "reason": F.when(overflows, F.lit("overflow")).otherwise(F.col("reason")),
+        "column": F.when(overflows, too_large).otherwise(F.col("column")),
+    })
 
 
 def split_bars(priced: DataFrame) -> PriceLoad:
@@ -116,6 +124,11 @@ def run_price_load(spark: SparkSession, load: PriceLoad, fact_path: str, staging
     return publish_unseen(spark, staged, fact_path, grain, schemas.FACT_PRICE)
 
 
+def price_rejects(load: PriceLoad) -> DataFrame:
+    """Current bars that the load rejects, with the first reason that applies and its column."""
+    return load.rejected.withColumnRenamed("column", "error_column")
+
+
 def unconverted_prices(load: PriceLoad) -> DataFrame:
     """Bars tied to a stock version that found no rate (the no-match log)."""
     return load.no_match

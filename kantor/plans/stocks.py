@@ -17,11 +17,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kantor import schemas
 from kantor.functions import VALID_FROM_FIRST, VALID_TO_OPEN, clean_text, norm_key, ts_literal
 from kantor.operators.keys import number_rows
-from kantor.sources.tables import conform
+from kantor.sources.tables import conform, read_table
 
 TRACKED = ["IndustryName", "SectorName", "BusinessSummary"]
 KEY_COLUMNS = ["StockSymbol", "BloombergTicker", "YahooTicker", "StockCurrency"]
@@ -149,8 +150,14 @@ def dimension_problems(dim: DataFrame) -> DataFrame:
 
 
 def run_stock_merge(spark: SparkSession, files: DataFrame, currencies: DataFrame, out_path: str,
-                    reject_path: str, existing_path: str | None = None) -> DataFrame:
-    """Write the whole new dimension to ``out_path`` (never the path it reads) and the rejects."""
+                    reject_path: str, existing_path: str | None = None, applied_path: str | None = None) -> DataFrame:
+    """Write the whole new dimension to ``out_path`` (never the path it reads) and the rejects.
+
+    ``applied_path`` keeps the list of files that have been applied; those are skipped, so
+    delivering an old file again changes nothing.
+    """
+    if applied_path is not None:
+        files = files.join(read_table(spark, applied_path, StructType([schemas.STOCK_FILES[c] for c in FILE])), FILE, "left_anti")
     existing = spark.read.schema(schemas.DIM_STOCK).parquet(existing_path) if existing_path else None
     if existing_path is not None and existing_path.rstrip("/") == out_path.rstrip("/"):
         raise ValueError("the new dimension must be written to a new path")
@@ -161,4 +168,6 @@ def run_stock_merge(spark: SparkSession, files: DataFrame, currencies: DataFrame
     if bad.limit(1).count():
         raise ValueError(f"stock dimension breaks its rules: {bad.limit(5).collect()}")
     rejected.write.mode("overwrite").parquet(reject_path)
+    if applied_path is not None:
+        files.select(*FILE).distinct().write.mode("append").parquet(applied_path)
     return written

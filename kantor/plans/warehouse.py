@@ -22,7 +22,7 @@ from kantor.plans.indicators import IndicatorLoad, load_indicators
 from kantor.plans.prices import PriceLoad, classify_bars, split_bars
 from kantor.plans.rates import load_rates
 from kantor.plans.stocks import merge_stock_dimension
-from kantor.session import materialize
+from kantor.session import materialize, store
 from kantor.sources.tables import RawInputs
 
 
@@ -71,8 +71,7 @@ class Warehouse:
     def price_load(self) -> PriceLoad:
         """Every current bar classified once, then split into facts, rejects and no-match rows."""
         self.dimensions_ready()
-        return split_bars(materialize(classify_bars(self.current_bars, self.versions, self.rate_fact,
-                                                    self.identity_rate)))
+        return split_bars(store(classify_bars(self.current_bars, self.versions, self.rate_fact, self.identity_rate), "bars"))
 
     @property
     def price_fact(self) -> DataFrame:
@@ -86,7 +85,7 @@ class Warehouse:
 
     @cached_property
     def indicator_fact(self) -> DataFrame:
-        return materialize(self.indicator_load.facts)
+        return store(self.indicator_load.facts, "indicators")
 
     def with_symbol(self, fact: DataFrame) -> DataFrame:
         """Fact rows labelled with the StockSymbol of their version."""

@@ -68,6 +68,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/kantor/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once as Parquet in the shared folder and read it back.
+
+    Readers then load only the columns and row groups that they need.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder (survives executor loss)."""
     ensure_checkpoint_dir(df.sparkSession)

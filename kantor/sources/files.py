@@ -33,18 +33,18 @@ def _numbered(df: DataFrame, first_line: int) -> DataFrame:
 
 
 def read_currency_csv(spark: SparkSession, path: str, batch_id: int, encoding: str = "UTF-8") -> DataFrame:
-    """A comma-separated currency file with a header and no quoting, in the ``currency_seed`` shape."""
+    """A comma-separated currency file with a header and no quoting, in the ``currency_seed`` shape; a malformed line is an error."""
     raw = (spark.read.schema(CURRENCY_CSV).option("header", True).option("quote", "").option("encoding", encoding)
-           .option("mode", "PERMISSIVE").csv(path).withColumn("file_name", F.element_at(
+           .option("mode", "FAILFAST").csv(path).withColumn("file_name", F.element_at(
                F.split(F.input_file_name(), "/"), -1)))
     rows = _numbered(raw, 2).withColumn("batch_id", F.lit(batch_id).cast("long"))
     return conform(rows, schemas.CURRENCY_SEED)
 
 
 def read_stock_csv(spark: SparkSession, path: str, batch_id: int, loaded_at: dt.datetime) -> DataFrame:
-    """A semicolon-separated, double-quoted stock file with nine columns, in the ``stock_files`` shape."""
+    """A semicolon-separated, double-quoted stock file with nine columns, in the ``stock_files`` shape; a malformed line is an error."""
     raw = (spark.read.schema(STOCK_CSV).option("header", True).option("sep", ";").option("quote", '"')
-           .option("escape", '"').option("multiLine", True).csv(path)
+           .option("escape", '"').option("multiLine", True).option("mode", "FAILFAST").csv(path)
            .withColumn("file_name", F.element_at(F.split(F.input_file_name(), "/"), -1)))
     rows = raw.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn(
         "file_ts", F.lit(loaded_at).cast("timestamp_ntz"))
