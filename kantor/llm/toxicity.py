@@ -248,16 +248,32 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, texts_per_label: int = 20
     """A network trained on at most ``texts_per_label`` labelled texts of each label.
 
     The texts are those whose ids have the smallest hashes; rows without label are passed over.
+    One task trains on this bounded sample, and only the network comes back.
     """
     marked = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).alias("_label"))
     known = docs.select(id_col).join(marked, id_col).distinct()
     chosen = [known.where(F.col("_label") == label).orderBy(F.xxhash64(id_col), id_col).limit(texts_per_label) for label in (0, 1)]
     # The chosen ids are few by the given bound; their texts alone travel.
-    rows = docs.select(id_col, text_col).join(F.broadcast(chosen[0].unionByName(chosen[1])), id_col).orderBy(id_col, text_col).collect()
-    texts, marks = [r[1] or "" for r in rows], [r[2] for r in rows]
-    if len(set(marks)) < 2:
+    sample = docs.select(id_col, text_col).join(F.broadcast(chosen[0].unionByName(chosen[1])), id_col)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)]
+        if len({label for _, label in rows}) < 2:
+            return
+        weights, known = train([text or "" for text, _ in rows], np.array([label for _, label in rows], np.float32))
+        found = weights | {"known": known}
+        yield pa.RecordBatch.from_arrays([
+            pa.array(list(found)), pa.array([str(a.dtype) for a in found.values()]), pa.array([list(a.shape) for a in found.values()], pa.list_(pa.int64())),
+            pa.array([a.tobytes() for a in found.values()], pa.binary()),
+        ], names=["name", "kind", "shape", "data"])
+
+    one_task = sample.repartition(1).sortWithinPartitions(id_col, text_col).select(text_col, F.col("_label").cast("int"))
+    rows = one_task.mapInArrow(fit, "name string, kind string, shape array<long>, data binary").collect()  # the network, some MB
+    if not rows:
         raise ValueError("training needs texts of both labels")
-    return train(texts, np.array(marks, np.float32))
+    found = {r.name: np.frombuffer(r.data, r.kind).reshape(r.shape) for r in rows}
+    known = found.pop("known")
+    return found, known
 
 
 def score_toxicity(docs: DataFrame, model: tuple[Weights, np.ndarray], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

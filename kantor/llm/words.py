@@ -14,6 +14,7 @@ import pyarrow as pa
 
 SHINGLE = 5
 SLICE_BYTES = 4 << 20
+WORDS_AT_ONCE = 1 << 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _STEP = np.uint64(0xD1342543DE82EF95)
@@ -65,9 +66,13 @@ def word_spans(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def word_hashes(codes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """The hash of every word, from one running sum over all bytes."""
-    if not len(first):
-        return np.zeros(0, np.uint64)
+    """The hash of every word, from one running sum over the bytes of some thousand words."""
+    parts = [_hash_words(codes[first[a]:last[min(a + WORDS_AT_ONCE, len(first)) - 1]], first[a:a + WORDS_AT_ONCE] - first[a],
+                         last[a:a + WORDS_AT_ONCE] - first[a]) for a in range(0, len(first), WORDS_AT_ONCE)]
+    return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
+
+
+def _hash_words(codes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     powers = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(len(codes) - 1, _BASE)]))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(_VALUES[codes] * powers, dtype=np.uint64)])
     back = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(len(codes) - 1, _INVERSE)]))
