@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kantor.llm import exact_copies, language, near_texts, packing, toxicity
 from kantor.llm.fragments import read_tokenizer
 from kantor.llm.queries import TOXIC_FROM, WORD_TOKENIZER, held_out
-from kantor.session import scratch_path
+from kantor.session import scratch_path, store
 
 # Texts further than this from every known language are not prose in any of them.
 LEAST_LANGUAGE_SCORE = 0.3
@@ -72,5 +72,5 @@ def run(spark: SparkSession, root: str) -> DataFrame:
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose id is not among the rejected; rows without id are compared too."""
-    ids = rejected.select(F.col("doc_id").alias("_rejected"))
+    ids = store(rejected.select(F.col("doc_id").alias("_rejected")), "rejected")  # stored, so its size decides how to join
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_rejected"]), "left_anti")
