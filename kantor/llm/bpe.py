@@ -20,13 +20,23 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from kantor.llm.fragments import byte_level_encoder, token_bytes
 
 
+ROWS_AT_ONCE = 1000
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of ``ROWS_AT_ONCE`` rows, so that results do not pile up in a worker."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, ids): the token ids of every text as little-endian unsigned 32-bit integers."""
     schema = StructType([docs.schema[id_col], StructField("ids", BinaryType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_level_encoder(tokenizer_json)
-        for batch in batches:
+        for batch in _parts(batches):
             ids = pa.array(encoder.encode(batch.column(1)), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=[id_col, "ids"])
 
@@ -39,7 +49,7 @@ def decode_ids(encoded: DataFrame, tokenizer_json: str, id_col: str = "doc_id")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = pa.array(token_bytes(tokenizer_json), pa.large_binary())
-        for batch in batches:
+        for batch in _parts(batches):
             texts = [_text(tokens, ids) for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
 

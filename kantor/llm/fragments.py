@@ -33,7 +33,7 @@ WORD_END = "</w>"
 # The split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHE_ENTRIES = 600_000
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 def read_tokenizer(tokenizer_dir: str | None, name: str) -> str:
