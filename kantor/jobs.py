@@ -11,10 +11,14 @@ paths, and return what they published.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kantor import schemas
 from kantor.operators import movers
 from kantor.operators.calendar import build_date_dimension as calendar_dimension
-from kantor.plans import audits, reports, stock_reports, watermarks
+from kantor.operators.current import current_bars as reduce_bars
+from kantor.plans import audits, backfill, reports, stock_reports, watermarks
+from kantor.plans.corrections import apply_corrections, fact_corrections
 from kantor.plans.currencies import run_currency_load
 from kantor.plans.indicators import (
     latest_indicator_values,
@@ -24,13 +28,14 @@ from kantor.plans.indicators import (
 from kantor.plans.integrity import warehouse_integrity
 from kantor.plans.prices import price_rejects as rejected_bars
 from kantor.plans.prices import run_price_load
-from kantor.plans.refresh import replay_refresh, weekly_runs
+from kantor.plans.refresh import publish_refresh, replay_refresh, weekly_runs
 from kantor.plans.rates import (
     fill_rate_gaps as fill_rate_gap_rows,
     flatten_rate_payloads as flatten_rows,
     fx_monthly_average as fx_monthly_rows,
     rate_gap_report as rate_gap_rows,
     rate_revision_report as rate_revision_rows,
+    rates_from_quotes,
     rates_with_codes,
     rejected_responses,
     run_rate_load,
@@ -39,7 +44,7 @@ from kantor.plans.stocks import run_stock_merge
 from kantor.plans.warehouse import Warehouse
 from kantor.session import scratch_path, store
 from kantor.sources import extracts
-from kantor.sources.tables import RawInputs
+from kantor.sources.tables import RawInputs, publish_unseen
 
 # ---------------------------------------------------------------- dimension loads
 
@@ -225,6 +230,18 @@ def daily_returns(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_returns(wh.with_symbol(wh.price_fact))
 
 
+def sector_return_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """How closely the daily PLN returns of every two sectors move together."""
+    wh = Warehouse(spark, root)
+    return reports.sector_return_correlation(wh.with_symbol(wh.price_fact), wh.versions)
+
+
+def quarterly_stock_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each stock's quarterly results beside its share price and turnover in the same quarter."""
+    wh = Warehouse(spark, root)
+    return reports.quarterly_stock_report(wh.indicator_fact, wh.price_fact, wh.versions)
+
+
 def rolling_volatility_20d(spark: SparkSession, root: str) -> DataFrame:
     """Standard deviation of each symbol's last 20 daily local returns."""
     return reports.rolling_volatility(daily_returns(spark, root))
@@ -364,7 +381,7 @@ def export_watermark_files(spark: SparkSession, root: str) -> DataFrame:
 
 def write_price_extract(spark: SparkSession, root: str) -> DataFrame:
     """Current bars in the price extract layout; also written with the layout's header."""
-    lines = extracts.price_extract_lines(Warehouse(spark, root).current_bars)
+    lines = store(extracts.price_extract_lines(Warehouse(spark, root).current_bars), "price-lines")
     extracts.write_extract(lines, extracts.PRICE_HEADER, scratch_path(spark, "price_extract"))
     return lines
 
@@ -384,9 +401,14 @@ def write_indicator_extract(spark: SparkSession, root: str) -> DataFrame:
     return lines
 
 
+def _parsed_lines(wh: Warehouse) -> DataFrame:
+    """The delivered lines, parsed once and stored for the steps that read them."""
+    return store(extracts.load_extract_files(wh.raw.extract_lines), "extract-lines")
+
+
 def load_extract_files(spark: SparkSession, root: str) -> DataFrame:
     """Parse hand-delivered extract files; log malformed lines and stage accepted rows."""
-    parsed = extracts.load_extract_files(RawInputs(spark, root).extract_lines)
+    parsed = _parsed_lines(Warehouse(spark, root))
     extracts.run_extract_load(parsed, scratch_path(spark, "extract_errors"), scratch_path(spark, "stage_extract"))
     return parsed.drop("line")
 
@@ -398,6 +420,87 @@ def backfill_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return extracts.backfill_reconciliation(parsed, wh.current_bars)
 
 
+def _delivered_rates(spark: SparkSession, wh: Warehouse, parsed: DataFrame) -> DataFrame:
+    """Publishes the rate fact, then the delivered rates that it lacks; returns the delivered ones."""
+    fact_path = scratch_path(spark, "fact_rate")
+    publish_unseen(spark, wh.rate_fact, fact_path, backfill.RATE_GRAIN, schemas.FACT_RATE)
+    load = backfill.backfill_rates(parsed, wh.currencies, wh.rate_fact)
+    return backfill.publish_backfill(spark, load, fact_path, scratch_path(spark, "backfill_rates"), backfill.RATE_GRAIN,
+                                     schemas.FACT_RATE)
+
+
+def load_rate_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered exchange-rate files loaded into the rate fact; ``is_new`` marks the rows it lacked."""
+    wh = Warehouse(spark, root)
+    return _delivered_rates(spark, wh, _parsed_lines(wh))
+
+
+def load_price_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered price files loaded into the price fact; ``is_new`` marks the rows it lacked."""
+    wh = Warehouse(spark, root)
+    parsed = _parsed_lines(wh)
+    rates = backfill.with_new_rates(wh.rate_fact, _delivered_rates(spark, wh, parsed))
+    fact_path = scratch_path(spark, "fact_price")
+    fact = publish_unseen(spark, wh.price_fact, fact_path, backfill.PRICE_GRAIN, schemas.FACT_PRICE)
+    load = backfill.backfill_prices(parsed, wh.versions, rates, fact)
+    return backfill.publish_backfill(spark, load, fact_path, scratch_path(spark, "backfill_prices"), backfill.PRICE_GRAIN,
+                                     schemas.FACT_PRICE)
+
+
+def load_indicator_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered indicator files loaded into the indicator fact; ``is_new`` marks the rows it lacked."""
+    wh = Warehouse(spark, root)
+    parsed = _parsed_lines(wh)
+    rates = backfill.with_new_rates(wh.rate_fact, _delivered_rates(spark, wh, parsed))
+    fact_path = scratch_path(spark, "fact_indicator")
+    fact = publish_unseen(spark, wh.indicator_fact, fact_path, backfill.INDICATOR_GRAIN, schemas.FACT_INDICATOR)
+    load = backfill.backfill_indicators(parsed, wh.versions, rates, fact)
+    return backfill.publish_backfill(spark, load, fact_path, scratch_path(spark, "backfill_indicators"),
+                                     backfill.INDICATOR_GRAIN, schemas.FACT_INDICATOR)
+
+
+def reload_unconverted_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Bars that found no rate when loaded and have one now, added to the price fact; the log keeps the others."""
+    wh = Warehouse(spark, root)
+    delivered = _delivered_rates(spark, wh, _parsed_lines(wh))
+    fact_path = scratch_path(spark, "fact_price")
+    publish_unseen(spark, wh.price_fact, fact_path, backfill.PRICE_GRAIN, schemas.FACT_PRICE)
+    ready, waiting = backfill.convert_waiting_bars(wh.price_load.no_match, wh.currencies, delivered)
+    ready = store(ready, "reloaded-prices")
+    publish_unseen(spark, ready, fact_path, backfill.PRICE_GRAIN, schemas.FACT_PRICE)
+    waiting.write.option("header", True).option("quoteAll", True).csv(scratch_path(spark, "price_no_match"))
+    return ready
+
+
+def write_incremental_extracts(spark: SparkSession, root: str, loaded_until: str = "2024-01-01",
+                               as_of: str = watermarks.RUN_DATE) -> DataFrame:
+    """The three extracts of one incremental run: feed rows dated within what each key still has to fetch.
+
+    The warehouse as it stood at ``loaded_until`` gives the ranges; rows fetched before ``as_of`` count.
+    """
+    wh = Warehouse(spark, root, fetched_before=loaded_until)
+    out = scratch_path(spark, "incremental")
+    marks = _all_watermarks(wh)
+    watermarks.export_watermark_files(spark, *marks, f"{out}/watermarks")
+    ranges = store(watermarks.pending_fetch_ranges(*marks, as_of=as_of), "pending-ranges")
+    raw = RawInputs(spark, root, fetched_before=as_of)
+    quotes = watermarks.rows_in_ranges(flatten_rows(raw.rate_responses), ranges, "rates", "code", "effective_date")
+    bars = watermarks.rows_in_ranges(raw.price_bars, ranges, "prices", "YahooTicker", "Date")
+    values = watermarks.rows_in_ranges(raw.indicator_values, ranges, "indicators", "BloombergTicker", "date")
+    feeds = {
+        "rates": (extracts.RATE_HEADER, extracts.rate_extract_lines(
+            rates_with_codes(rates_from_quotes(quotes, wh.currencies)[0], wh.currencies))),
+        "prices": (extracts.PRICE_HEADER, extracts.price_extract_lines(reduce_bars(bars))),
+        "indicators": (extracts.INDICATOR_HEADER, extracts.indicator_extract_lines(latest_indicator_values(values))),
+    }
+    written = []
+    for feed, (header, lines) in feeds.items():
+        rows = store(lines.toDF("key", "date_key", "line"), f"{feed}-lines")
+        extracts.write_extract(rows, header, f"{out}/{feed}")
+        written.append(rows.select(F.lit(feed).alias("feed"), "*"))
+    return written[0].unionByName(written[1]).unionByName(written[2])
+
+
 # ---------------------------------------------------------------- warehouse audit
 
 
@@ -416,12 +519,28 @@ def warehouse_integrity_check(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental refresh
 
 
-def refresh_facts(spark: SparkSession, root: str, runs: list[str] | None = None) -> DataFrame:
-    """The price fact left by the weekly incremental runs (every Monday 2016-01-04 to 2024-07-01 by default)."""
+def refresh_facts(spark: SparkSession, root: str, runs: list[str] | None = None, tables: str | None = None) -> DataFrame:
+    """The price fact left by the weekly incremental runs (every Monday 2016-01-04 to 2024-07-01 by default).
+
+    Publishes the rate, price and indicator facts and their watermark files under ``tables``; give
+    the folder of a stopped run to finish it.
+    """
     wh = Warehouse(spark, root)
-    prices, _, _ = replay_refresh(spark, wh.raw.rate_responses, wh.raw.price_bars, wh.versions, wh.currencies,
-                                  runs or weekly_runs())
-    return prices
+    prices, rates, indicators = replay_refresh(spark, wh.raw.rate_responses, wh.raw.price_bars, wh.versions, wh.currencies,
+                                               runs or weekly_runs(), wh.raw.indicator_values)
+    return publish_refresh(spark, prices, rates, indicators, wh.versions, wh.currencies, tables or scratch_path(spark, "refresh"))
+
+
+def restate_price_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Corrections that make the incrementally loaded price fact equal a full load; writes the corrected table.
+
+    The stored table stays as it is until the corrected one is complete, so a stopped run can start again.
+    """
+    stored = refresh_facts(spark, root)
+    corrections = store(fact_corrections(stored, Warehouse(spark, root).price_fact), "corrections")
+    corrected = scratch_path(spark, "fact_price")
+    publish_unseen(spark, apply_corrections(stored, corrections), corrected, backfill.PRICE_GRAIN, schemas.FACT_PRICE)
+    return corrections
 
 
 def refresh_indicator_facts(spark: SparkSession, root: str, runs: list[str] | None = None) -> DataFrame:

@@ -70,16 +70,19 @@ def flatten_rate_payloads(responses: DataFrame) -> DataFrame:
     )
 
 
+def priced_quotes(quotes: DataFrame) -> DataFrame:
+    """Quotes with a code (trimmed, upper-cased), a date and a mid; an element without a mid quotes nothing."""
+    return quotes.withColumn("code", norm_key("code")).where(
+        F.col("effective_date").isNotNull() & F.col("code").isNotNull() & F.col("mid").isNotNull())
+
+
 def winning_quotes(quotes: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     """One quote per (extra keys, code, effective date): the latest response wins.
 
     The mid is rounded half away from zero to four places (decimal(10,4)).
     """
     keys = [*(extra_keys or []), "code", "effective_date"]
-    norm = quotes.withColumn("code", norm_key("code")).where(
-        F.col("effective_date").isNotNull() & F.col("code").isNotNull()
-    )
-    return norm.groupBy(*keys).agg(
+    return priced_quotes(quotes).groupBy(*keys).agg(
         F.max_by("mid", F.struct("fetched_at", "response_id", "position")).alias("mid")
     ).select(*keys, F.col("mid").cast(schemas.RATE).alias("mid"))
 
@@ -152,8 +155,7 @@ def rate_revision_report(responses: DataFrame) -> DataFrame:
     that of the latest, which is the one the rate load uses.  Only dates quoted
     with at least two distinct mids are listed.
     """
-    quotes = flatten_rate_payloads(responses).withColumn("code", norm_key("code")).where(
-        F.col("effective_date").isNotNull() & F.col("code").isNotNull() & F.col("mid").isNotNull())
+    quotes = priced_quotes(flatten_rate_payloads(responses))
     order = F.struct("fetched_at", "response_id", "position")
     per_date = quotes.groupBy("code", "effective_date").agg(
         F.count_distinct("response_id").alias("responses"),

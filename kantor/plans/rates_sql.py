@@ -79,7 +79,7 @@ SELECT response_id, position, fetched_at, code, effective_date, mid FROM ({FLATT
 
 WINNING_QUOTES_SQL = _trimmed(f"""
 WITH f AS ({FLATTEN_RATE_PAYLOADS_SQL}),
-n AS (SELECT *, upper(trim(code)) AS c FROM f WHERE effective_date IS NOT NULL AND code IS NOT NULL)
+n AS (SELECT *, upper(trim(code)) AS c FROM f WHERE effective_date IS NOT NULL AND code IS NOT NULL AND mid_text IS NOT NULL)
 SELECT c AS code, effective_date,
        round(arg_max(mid_text, (fetched_at, response_id, position)), 4)::DECIMAL(10, 4) AS mid
 FROM n GROUP BY c, effective_date
@@ -112,7 +112,7 @@ FROM n WHERE nxt - effective_date - 1 > 3
 FILL_RATE_GAPS_SQL = _trimmed(f"""
 WITH f AS ({FLATTEN_RATE_PAYLOADS_SQL}),
 n AS (SELECT *, upper(trim(code)) AS c, fetched_at::DATE AS run_date FROM f
-      WHERE effective_date IS NOT NULL AND code IS NOT NULL),
+      WHERE effective_date IS NOT NULL AND code IS NOT NULL AND mid_text IS NOT NULL),
 w AS (SELECT run_date, c AS code, effective_date,
              round(arg_max(mid_text, (fetched_at, response_id, position)), 4)::DECIMAL(10, 4) AS mid
       FROM n GROUP BY run_date, c, effective_date),

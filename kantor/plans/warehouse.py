@@ -27,9 +27,9 @@ from kantor.sources.tables import RawInputs
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, identity_rate: bool = False):
+    def __init__(self, spark: SparkSession, root: str, identity_rate: bool = False, fetched_before: str | None = None):
         self.spark = spark
-        self.raw = RawInputs(spark, root)
+        self.raw = RawInputs(spark, root, fetched_before)
         self.identity_rate = identity_rate
 
     @cached_property

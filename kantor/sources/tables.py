@@ -17,14 +17,21 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class RawInputs:
-    """The six landed inputs under one folder, read lazily with fixed schemas."""
+    """The six landed inputs under one folder, read lazily with fixed schemas.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``fetched_before`` the vendor feeds hold only rows fetched before that day at 00:00.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fetched_before: str | None = None):
         self.spark = spark
         self.root = root
+        self.fetched_before = fetched_before
 
     def table(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.root, name)
+        rows = read_raw(self.spark, self.root, name)
+        if self.fetched_before is None or "fetched_at" not in rows.columns:
+            return rows
+        return rows.where(F.col("fetched_at") < F.lit(self.fetched_before).cast("timestamp_ntz"))
 
     @property
     def currency_seed(self) -> DataFrame:
@@ -61,10 +68,16 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A written table (its schema's columns), or an empty one with the schema when nothing was written yet."""
+def read_table(spark: SparkSession, path: str, schema: StructType, years: list[int] | None = None) -> DataFrame:
+    """A written table (its schema's columns), or an empty one with the schema when nothing was written yet.
+
+    ``years`` limits a table partitioned by year to those partitions.
+    """
     try:
-        return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        rows = spark.read.parquet(path)
+        if years is not None:
+            rows = rows.where(F.col(PARTITION_COLUMN).isin(years))
+        return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     except AnalysisException as exc:
         # Nothing written yet, or only empty appends so far.
         if any(tag in str(exc) for tag in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA")):
@@ -84,11 +97,16 @@ def publish_unseen(spark: SparkSession, staged: DataFrame, fact_path: str, grain
     The staged frame must already be written (a staging table), so the anti join
     reads a stable input.  Re-running the publish after a failure appends only
     what is still missing, so no grain is ever published twice.  The table is
-    partitioned by the year of its first date-key column in ``grain``.
+    partitioned by the year of its first date-key column in ``grain``; only the
+    staged years are read, and each year is written by its share of the tasks.
     """
     date_col = [c for c in grain if c.endswith("DateKey")][0]
-    existing = read_table(spark, fact_path, schema).select(*grain)
+    year = F.expr(f"{date_col} div 10000").cast("int")
+    years = [r[0] for r in staged.select(year).distinct().collect()]  # a few dozen at most
+    existing = read_table(spark, fact_path, schema, years).select(*grain)
     unseen = staged.join(existing, on=grain, how="left_anti")
-    out = conform(unseen, schema).withColumn(PARTITION_COLUMN, F.expr(f"{date_col} div 10000").cast("int"))
+    tasks_a_year = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // max(1, len(years)))
+    out = conform(unseen, schema).withColumn(PARTITION_COLUMN, year).repartition(
+        PARTITION_COLUMN, F.pmod(F.xxhash64(*grain), F.lit(tasks_a_year)))
     out.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(fact_path)
     return read_table(spark, fact_path, schema)
