@@ -141,6 +141,15 @@ def test_languages_on_held_out_documents(spark, mid_dir):
     assert [r.lang_pred for r in odd] == ["und", "und", "und", "en"]
 
 
+def test_languages_of_foreign_and_letterless_texts(spark, mid_dir):
+    profiles = language.learn_profiles(spark.read.parquet(f"{mid_dir}/documents.parquet"))
+    texts = [None, "€ 5", "12 — …", "😀", "Сегодня в городе хорошая погода", "今日は天気がいいですね", "xqzk wvjq", "the land of the wind"]
+    rows = language.identify_languages(_docs(spark, texts), profiles).orderBy("doc_id").collect()
+    assert [(r.lang_pred, r.score) for r in rows[:4]] == [("und", 0.0)] * 4
+    assert all(r.score < corpus_pipeline.LEAST_LANGUAGE_SCORE for r in rows[4:7])
+    assert rows[7].lang_pred == "en" and rows[7].score > 0.5
+
+
 def test_toxicity_finds_marked_words_in_new_texts(spark):
     # Texts and the marked word are made up for this test.
     rnd = random.Random(6)
