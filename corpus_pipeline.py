@@ -22,7 +22,7 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops texts without letters and texts in none of the languages that the table names."""
-    found = language.identify_languages(docs, language.learn_profiles(docs.where(~held_out())))
+    found = language.identify_languages(_keyed(docs), language.learn_profiles(docs.where(~held_out())), id_col="_key")
     bad = (F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE)
     return _without(docs, found.where(bad))
 
@@ -30,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops texts that the toxicity model marks."""
     model = toxicity.learn_toxicity(docs.where(~held_out()), spark.read.parquet(f"{root}/labels.parquet"))
-    return _without(docs, toxicity.score_toxicity(docs, model).where(F.col("score") >= TOXIC_FROM))
+    return _without(docs, toxicity.score_toxicity(_keyed(docs), model, id_col="_key").where(F.col("score") >= TOXIC_FROM))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -42,7 +42,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one document of each group of similar texts."""
-    return _without(docs, near_texts.near_duplicate_texts(docs).where("not kept"))
+    return _without(docs, near_texts.near_duplicate_texts(_keyed(docs), id_col="_key").where("not kept"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -70,7 +70,14 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     return docs
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Adds ``_key``, unique also where ids are missing or repeated; it sorts by id, rows without id last."""
+    return docs.withColumn("_key", F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among the rejected; rows without id are compared too."""
-    ids = store(rejected.select(F.col("doc_id").alias("_rejected")), "rejected")  # stored, so its size decides how to join
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_rejected"]), "left_anti")
+    """The documents but for the rejected rows, which ``_key`` names by file and row number."""
+    places = store(rejected.select(F.col("_key.file").alias("_file"), F.col("_key.row").alias("_row")), "rejected")  # stored, so its size decides how to join
+    key = F.col("_key")
+    return _keyed(docs).join(places, (key["file"] == F.col("_file")) & (key["row"] == F.col("_row")), "left_anti").select(*docs.columns)

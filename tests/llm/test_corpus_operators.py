@@ -169,3 +169,23 @@ def test_pipeline_keeps_columns_and_packs(spark, small_dir, scratch):
         docs = spark.read.parquet(f"{scratch}/{number}")
         assert number == 2 or (docs.columns == columns and docs.count() <= before)
     assert docs.where("sequence_id is null").count() == 0
+
+
+def test_pipeline_drops_single_rows_where_ids_are_missing_or_repeated(spark, scratch):
+    # Texts and the marked word are made up for this test.
+    rnd = random.Random(8)
+    plain = [" ".join(rnd.choice("the of and sea land wind old new tree stone river bird".split()) for _ in range(60)) for _ in range(300)]
+    rows = [(i, t if i % 2 else t.replace(" ", " zork ", 1), "en") for i, t in enumerate(plain)]
+    spark.createDataFrame([(i, 1 - i % 2) for i in range(300)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+
+    def left(stage, name, more):
+        spark.createDataFrame(rows + more, "doc_id long, text string, lang string").write.parquet(f"{scratch}/{name}")
+        docs = stage(spark, spark.read.parquet(f"{scratch}/{name}"), scratch)
+        return sorted(r.text for r in docs.where("doc_id is null or doc_id = 1000").collect())
+
+    for doc_id in (None, 1000):
+        clean = ["the old wind and the sea " * 4 + "tree", "new stone of the river land " * 4 + "bird"]
+        for name, stage, bad in (("language", corpus_pipeline.keep_known_languages, "12 — …"), ("toxic", corpus_pipeline.drop_toxic, "the sea zork and the old land"),
+                                 ("near", corpus_pipeline.drop_near_copies, clean[0].upper())):
+            found = left(stage, f"{name}-{doc_id}", [(doc_id, t, None) for t in [*clean, bad]])
+            assert [t.lower() for t in found] == sorted(clean)
