@@ -21,8 +21,11 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops texts without letters and texts in none of the languages that the table names."""
-    found = language.identify_languages(_keyed(docs), language.learn_profiles(docs.where(~held_out())), id_col="_key")
+    """Drops texts without letters and texts in none of the languages that the table names, if it names any."""
+    profiles = language.learn_profiles(docs.where(~held_out()))
+    if not profiles:
+        return docs.where(F.col("text").rlike(language.LETTER))
+    found = language.identify_languages(_keyed(docs), profiles, id_col="_key")
     bad = (F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE)
     return _without(docs, found.where(bad))
 

@@ -189,3 +189,10 @@ def test_pipeline_drops_single_rows_where_ids_are_missing_or_repeated(spark, scr
                                  ("near", corpus_pipeline.drop_near_copies, clean[0].upper())):
             found = left(stage, f"{name}-{doc_id}", [(doc_id, t, None) for t in [*clean, bad]])
             assert [t.lower() for t in found] == sorted(clean)
+
+
+def test_pipeline_keeps_unlabelled_texts(spark, scratch):
+    texts = [None, "", "12 — …", "the sea", "Сегодня"]
+    spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string").write.parquet(f"{scratch}/docs")
+    found = corpus_pipeline.keep_known_languages(spark, spark.read.parquet(f"{scratch}/docs"), scratch)
+    assert sorted(r.doc_id for r in found.collect()) == [3, 4]
