@@ -28,22 +28,33 @@ MAIN = frozenset("article main".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in a class, id or role that mark parts of a site around an article.
+# Whole class names, ids and roles that mark parts of a site around an article.
 SITE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie footer header menu nav navbar navigation "
-    "newsletter notice popup promo related reply share sidebar social sponsor sponsored subscribe widget".split())
+    "newsletter notice popup promo related reply share sidebar social sponsor sponsored subscribe widget "
+    "ad-banner ad-container comment-form comment-list comments-area cookie-banner cookie-consent cookie-notice main-menu main-nav "
+    "newsletter-signup page-footer page-header post-navigation related-articles related-posts share-buttons site-footer site-header "
+    "site-nav social-links social-share".split())
 KEPT, DROPPED, OPEN = 1, -1, 0
 
 
 class Lines(HTMLParser):
-    """Collects the text blocks of a page, each with what the markup says about it."""
+    """Collects the text blocks of a page, each with what the markup says about it.
+
+    Class words drop neither a main or article element nor one that holds it.  An article
+    inside another is a comment on it or a teaser, and goes with what surrounds it.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[str, int]] = []
+        self._lines: list[tuple[str, int, tuple[int, ...]]] = []
         self._text: list[str] = []
-        self._open: list[tuple[str, int | None]] = []
+        self._open: list[tuple[str, int | None, tuple[int, ...]]] = []
         self._state: int | None = OPEN  # None where text is not shown
+        self._marks: tuple[int, ...] = ()  # numbers of the open elements that class words mark
+        self._n_marks = 0
+        self._cleared: set[int] = set()  # marked elements that hold the article
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -52,10 +63,17 @@ class Lines(HTMLParser):
             self._text.append(" ")
         if tag in VOID:
             return
-        self._open.append((tag, self._state))
+        outermost = tag in MAIN and all(element != "article" for element, _, _ in self._open)
+        self._open.append((tag, self._state, self._marks))
         if self._state is None or tag in HIDDEN:
             self._state = None
-        elif tag in SITE and not (tag == "header" and self._state == KEPT) or tag not in ("html", "body") and _marks_site(attrs):
+            return
+        if outermost:
+            self._cleared.update(self._marks)
+        elif tag not in ("html", "body") and _marks_site(attrs):
+            self._marks += (self._n_marks,)
+            self._n_marks += 1
+        if tag in SITE and not (tag == "header" and self._state == KEPT):
             self._state = DROPPED
         elif tag in MAIN and self._state == OPEN:
             self._state = KEPT
@@ -65,7 +83,7 @@ class Lines(HTMLParser):
             self._end_block()
         for at in range(len(self._open) - 1, -1, -1):
             if self._open[at][0] == tag:
-                self._state = self._open[at][1]
+                _, self._state, self._marks = self._open[at]
                 del self._open[at:]
                 return
             if tag in INLINE and self._open[at][0] not in INLINE:
@@ -79,16 +97,17 @@ class Lines(HTMLParser):
         line = " ".join("".join(self._text).split())
         self._text.clear()
         if line and self._state is not None:
-            self.found.append((line, self._state))
+            self._lines.append((line, self._state, self._marks))
 
     def close(self) -> None:
         super().close()
         self._end_block()
+        self.found = [(line, state if self._cleared.issuperset(marks) else DROPPED) for line, state, marks in self._lines]
 
 
 def _marks_site(attrs: list[tuple[str, str | None]]) -> bool:
     marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-    return not SITE_WORDS.isdisjoint(marks.replace("-", " ").replace("_", " ").split())
+    return not SITE_WORDS.isdisjoint(marks.replace("_", "-").split())
 
 
 def page_lines(html: str | None) -> list[tuple[str, int]]:

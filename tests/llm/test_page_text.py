@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from kantor.llm.html_text import extract_main_text, shared_lines
+from kantor.llm.html_text import extract_main_text, page_lines, shared_lines
 
 SCHEMA = "page_id long, url string, html string, text string"
 
@@ -21,6 +21,14 @@ def test_markup_decides(spark):
     assert _texts(spark, [("http://a.b/1", page)]) == {0: "Head & shoulders\none two three\nxyz ©".replace("one", "One")}
 
 
+def test_class_words_never_drop_the_article():
+    for page in ("<div class='content-sidebar-wrap'><main>{}</main></div>", "<main class='has-sidebar'>{}</main>", "<article class='post no-comments'>{}</article>",
+                 "<article class='related'>{}</article>", "<div class='sidebar widget'><div class='menu'>Menu</div><article>{}</article></div>"):
+        kept = [line for line, state in page_lines(page.format("<p>Text</p><div class='comments'>Nice!</div>")) if state == 1]
+        assert kept == ["Text"]
+    assert page_lines("<article>Text<div class='comments'><article>Nice!</article></div></article>") == [("Text", 1), ("Nice!", -1)]
+
+
 def test_lines_shared_with_the_neighbour_go(spark):
     site = "<div>Welcome</div><div>{}</div><p>Imprint</p>"
     rows = [("http://h.x/a/1", site.format("first")), ("https://H.x/a/2?q=1", site.format("second")),
