@@ -1,8 +1,10 @@
 """Main text of web pages: differencing against the page with the nearest URL.
 
-Pages of one host are put in the order of their URL paths, and each is compared with its
-neighbour.  Their lines are aligned by longest common subsequence; a line that both share
-belongs to the site, not to the article, and is deleted.
+Pages of one host are put in the order of their URLs, and each is compared with the page
+before it, a host's first page with the one after it.  Copies and near copies of a page say
+nothing about the site and are passed over.  The lines of both pages are
+aligned by longest common subsequence; a line that both share belongs to the site, not to
+the article, and is deleted.
 
 The comparison alone would also delete article text that two pages quote, and keep menus
 and notices that differ from page to page.  Where markup says what a line is, markup
@@ -17,10 +19,10 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kantor.session import scratch_path
+from kantor.session import scratch_path, store
 
 HIDDEN = frozenset("script style template noscript head title iframe object svg math select textarea button".split())
 SITE = frozenset("nav header footer aside form dialog menu".split())
@@ -36,6 +38,8 @@ SITE_WORDS = frozenset(
     "newsletter-signup page-footer page-header post-navigation related-articles related-posts share-buttons site-footer site-header "
     "site-nav social-links social-share".split())
 KEPT, DROPPED, OPEN = 1, -1, 0
+# Pages are near copies when they share this part of their lines and of their characters.
+NEAR_COPY = 0.9
 
 
 class Lines(HTMLParser):
@@ -148,14 +152,14 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """(id, url, text) for every page; lines are joined by line feeds, white space in a line is one space.
 
     A page without article text, also one with null html, gets an empty text.  Pages whose URL
-    is null or has no host are neighbours of each other.  A host with one page has nothing to
-    compare with and keeps all lines that the markup leaves open.
+    is null or has no host are neighbours of each other.  A host with one page, or with copies of
+    one page only, has nothing to compare with and keeps all lines that the markup leaves open.
     """
     spark = pages.sparkSession
     parsed_path, order_path, shared_path = (scratch_path(spark, name) for name in ("page-lines", "page-order", "shared-lines"))
     address = F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), "^[A-Za-z][A-Za-z0-9+.-]*://", "")
     host = F.lower(F.regexp_extract(address, "^[^/?#]*", 0))
-    path = F.regexp_extract(address, "^[^/?#]*([^?#]*)", 1)
+    path = F.regexp_extract(address, "^[^/?#]*([^#]*)", 1)
     (
         pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), host.alias("host"), path.alias("path"), F.col(html_col).alias("html"))
         .mapInArrow(_parse, f"page_id {pages.schema[id_col].dataType.simpleString()}, url string, host string, path string, "
@@ -163,7 +167,10 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
         .withColumn("row", F.monotonically_increasing_id()).write.parquet(parsed_path)
     )
     parsed = spark.read.parquet(parsed_path)
-    neighbours = _neighbours(parsed.select("host", "path", "row"), order_path)
+    own = F.filter(F.arrays_zip("lines", "states"), lambda pair: pair["states"] != DROPPED)
+    content = F.array_distinct(F.transform(own, lambda pair: F.struct(
+        F.xxhash64(pair["lines"]).alias("line"), F.char_length(pair["lines"]).alias("length"))))
+    neighbours = _neighbours(parsed.select("host", "path", "row", content.alias("content")), order_path)
     lines = parsed.select("row", "states", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"))
     others = lines.select(F.col("row").alias("neighbour"), F.col("states").alias("other_states"), F.col("hashes").alias("other_hashes"))
     compared = lines.join(neighbours, "row").join(others, "neighbour", "left")
@@ -178,23 +185,55 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
 
 def _neighbours(keys: DataFrame, path: str) -> DataFrame:
-    """(row, neighbour): the page before in the order of host and path, for a host's first page the one after.
+    """(row, neighbour): the page with the nearest URL of the same host that is no copy of the page.
 
-    Sorted partitions keep a large host spread over many tasks; the last page of each partition
-    is the neighbour of the first page of the next one.
+    Pages in a row that are copies or near copies of each other, or have the same URL, form a
+    run.  A page is compared with the last page before its run or the first one after it.
+    Sorted partitions keep a large host spread over many tasks; what a partition cannot see
+    comes from the ends of the others.
     """
     spark = keys.sparkSession
-    order = ["path", "row"]
-    keys.repartitionByRange("host", *order).withColumn("part", F.spark_partition_id()).write.parquet(path)
+    keys.repartitionByRange("host", "path", "row").withColumn("part", F.spark_partition_id()).write.parquet(path)
     placed = spark.read.parquet(path)
-    within = Window.partitionBy("host", "part").orderBy(*order)
-    edges = placed.groupBy("host", "part").agg(F.min(F.struct(*order)).alias("first"), F.max(F.struct(*order)).alias("last"))
-    across = Window.partitionBy("host").orderBy("part")
-    edges = edges.select("host", "part", F.lag("last").over(across)["row"].alias("_before"), F.lead("first").over(across)["row"].alias("_after"))
-    return (
-        placed.withColumn("_lag", F.lag("row").over(within)).withColumn("_lead", F.lead("row").over(within))
-        .join(edges, ["host", "part"]).select("row", F.coalesce("_lag", "_before", "_lead", "_after").alias("neighbour"))
+    page = F.struct("path", "row")
+    within = Window.partitionBy("host", "part").orderBy("path", "row")
+    parts = Window.partitionBy("host").orderBy("part")
+    last = placed.groupBy("host", "part").agg(F.max(F.struct("path", "row", "content")).alias("last"))
+    last = last.select("host", "part", F.lag("last").over(parts).alias("_last"))
+    previous = F.coalesce(F.lag(F.struct("path", "row", "content")).over(within), "_last")
+    runs = (
+        placed.join(last, ["host", "part"]).withColumn("_previous", previous)
+        .withColumn("_begins", F.col("_previous").isNotNull() & ~_same_page("_previous"))
+        .select("host", "part", "path", "row", F.when(F.col("_begins"), F.struct("_previous.path", "_previous.row")).alias("_before"),
+                F.when(F.col("_begins"), page).alias("_begin"))
     )
+    runs = store(runs, "page-runs")
+    ends = runs.groupBy("host", "part").agg(
+        F.max(F.when(F.col("_begin").isNotNull(), F.struct("path", "row", "_before")))["_before"].alias("_before"), F.min("_begin").alias("_begin"))
+    earlier, later = parts.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy("host").orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select("host", "part", F.last("_before", True).over(earlier).alias("_part_before"), F.last("_begin", True).over(later).alias("_part_after"))
+    upto = within.rowsBetween(Window.unboundedPreceding, 0)
+    backward = Window.partitionBy("host", "part").orderBy(F.desc("path"), F.desc("row")).rowsBetween(Window.unboundedPreceding, -1)
+    found = (
+        runs.withColumn("_own_before", F.last("_before", True).over(upto)).withColumn("_own_after", F.last("_begin", True).over(backward))
+        .join(ends, ["host", "part"])
+        .select("path", "row", F.coalesce("_own_before", "_part_before").alias("before"), F.coalesce("_own_after", "_part_after").alias("after"))
+    )
+    nearer_after = F.col("before").isNull()
+    return found.select("row", F.when(nearer_after & F.col("after").isNotNull(), F.col("after.row")).otherwise(F.col("before.row")).alias("neighbour"))
+
+
+def _same_page(other: str) -> Column:
+    """Whether a row and the page in column ``other`` have the same URL or nearly the same content."""
+    def characters(lines: Column) -> Column:
+        return F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + line["length"])
+
+    own, theirs = F.col("content"), F.col(f"{other}.content")
+    shared = F.array_intersect(own, theirs)
+    same_url = (F.col("path") == F.col(f"{other}.path")) & ((F.col("host") != "") | (F.col("path") != ""))
+    return same_url | (
+        (F.size(shared) >= NEAR_COPY * F.greatest(F.size(own), F.size(theirs)))
+        & (characters(shared) >= NEAR_COPY * F.greatest(characters(own), characters(theirs))))
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -37,7 +37,17 @@ def test_lines_shared_with_the_neighbour_go(spark):
     assert found[1] == "second"
     assert found[2] == "Welcome\nalone\nImprint"
     assert found[3] == found[4] == ""
-    assert {found[0], found[5]} <= {"first", ""}  # the same page twice has nothing of its own
+    assert found[0] == found[5] == "first"  # a page is not compared with its own copy
+
+
+def test_copies_and_near_copies_are_passed_over(spark):
+    # Made-up pages: one crawled three times with an edit, one under a second URL with another, and a different one.
+    lines = [f"Sentence {i} of the report" for i in range(20)]
+    pages = [["Welcome", *text, "Imprint"] for text in (lines, [*lines[:19], "edited"], lines, ["changed", *lines[1:]], ["Other text"])]
+    urls = ["http://h/a", "http://h/a", "http://h/a", "http://h/a?print=1", "http://h/b"]
+    found = _texts(spark, [(u, "".join(f"<p>{line}</p>" for line in page)) for u, page in zip(urls, pages, strict=True)])
+    assert found == {i: "\n".join(page[1:-1]) for i, page in enumerate(pages)}
+    assert _texts(spark, [("http://h/a", "<p>Only</p>")] * 3) == dict.fromkeys(range(3), "Only")
 
 
 def test_article_lines_stay_when_shared(spark):
