@@ -1,8 +1,8 @@
 """Main text of web pages: differencing against the page with the nearest URL.
 
 Pages of one host are put in the order of their URLs, and each is compared with the page
-before it, a host's first page with the one after it.  Copies and near copies of a page say
-nothing about the site and are passed over.  The lines of both pages are
+before or after it, whichever URL has more in common with its own.  Copies and near copies
+of a page say nothing about the site and are passed over.  The lines of both pages are
 aligned by longest common subsequence; a line that both share belongs to the site, not to
 the article, and is deleted.
 
@@ -219,7 +219,7 @@ def _neighbours(keys: DataFrame, path: str) -> DataFrame:
         .join(ends, ["host", "part"])
         .select("path", "row", F.coalesce("_own_before", "_part_before").alias("before"), F.coalesce("_own_after", "_part_after").alias("after"))
     )
-    nearer_after = F.col("before").isNull()
+    nearer_after = F.col("before").isNull() | (_common_prefix("path", "after.path") > _common_prefix("path", "before.path"))
     return found.select("row", F.when(nearer_after & F.col("after").isNotNull(), F.col("after.row")).otherwise(F.col("before.row")).alias("neighbour"))
 
 
@@ -236,6 +236,13 @@ def _same_page(other: str) -> Column:
         & (characters(shared) >= NEAR_COPY * F.greatest(characters(own), characters(theirs))))
 
 
+def _common_prefix(left: str, right: str) -> Column:
+    """The number of characters with which both texts begin."""
+    equal = F.zip_with(F.split(left, ""), F.split(right, ""), lambda a, b: a.eqNullSafe(b))
+    differs = F.array_position(equal, False)
+    return F.when(differs > 0, differs - 1).otherwise(F.char_length(left))
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [page_lines(html.as_py()) for html in batch.column(4)]

@@ -50,6 +50,11 @@ def test_copies_and_near_copies_are_passed_over(spark):
     assert _texts(spark, [("http://h/a", "<p>Only</p>")] * 3) == dict.fromkeys(range(3), "Only")
 
 
+def test_the_nearest_url_may_come_after(spark):
+    rows = [(f"http://h/{section}/{i}", f"<p>Menu {section}</p><p>{section} text {i}</p>") for section in "ab" for i in range(1, 4)]
+    assert _texts(spark, rows) == {at: f"{section} text {i}" for at, (section, i) in enumerate((s, i) for s in "ab" for i in range(1, 4))}
+
+
 def test_article_lines_stay_when_shared(spark):
     page = "<p>Site</p><main><p>Quoted</p><p>{}</p></main>"
     assert _texts(spark, [("http://h/1", page.format(1)), ("http://h/2", page.format(2))]) == {0: "Quoted\n1", 1: "Quoted\n2"}
