@@ -32,6 +32,7 @@ WINDOWS_AT_ONCE = 1536
 KNOWN_IN = 3  # training texts that must hold a word before it gets an embedding
 UPDATES, BATCH, RATE, DECAY = 400, 160, 0.01, 0.002
 CHOOSE_AGAIN = 80  # updates after which the training windows are chosen by the network itself
+UNTRAINED_SCORE = 0.0
 Weights = dict[str, np.ndarray]
 
 
@@ -244,11 +245,12 @@ def score_texts(weights: Weights, known: np.ndarray, texts: pa.Array) -> np.ndar
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, texts_per_label: int = 2000, id_col: str = "doc_id",
-                   text_col: str = "text", label_col: str = "toxic") -> tuple[Weights, np.ndarray]:
+                   text_col: str = "text", label_col: str = "toxic") -> tuple[Weights, np.ndarray] | None:
     """A network trained on at most ``texts_per_label`` labelled texts of each label.
 
     The texts are those whose ids have the smallest hashes; rows without label are passed over.
-    One task trains on this bounded sample, and only the network comes back.
+    One task trains on this bounded sample, and only the network comes back.  Without texts of
+    both labels there is nothing to tell apart, and no network.
     """
     marked = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).alias("_label"))
     known = docs.select(id_col).join(marked, id_col).distinct()
@@ -270,14 +272,19 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, texts_per_label: int = 20
     one_task = sample.repartition(1).sortWithinPartitions(id_col, text_col).select(text_col, F.col("_label").cast("int"))
     rows = one_task.mapInArrow(fit, "name string, kind string, shape array<long>, data binary").collect()  # the network, some MB
     if not rows:
-        raise ValueError("training needs texts of both labels")
+        return None
     found = {r.name: np.frombuffer(r.data, r.kind).reshape(r.shape) for r in rows}
     known = found.pop("known")
     return found, known
 
 
-def score_toxicity(docs: DataFrame, model: tuple[Weights, np.ndarray], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, score) for every row, from 0 (clean) to 1 (toxic); null counts as empty."""
+def score_toxicity(docs: DataFrame, model: tuple[Weights, np.ndarray] | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, score) for every row, from 0 (clean) to 1 (toxic); null counts as empty.
+
+    Without a network every score is ``UNTRAINED_SCORE``, which marks no text.
+    """
+    if model is None:
+        return docs.select(id_col, F.lit(UNTRAINED_SCORE).alias("score"))
     schema = StructType([docs.schema[id_col], StructField("score", DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

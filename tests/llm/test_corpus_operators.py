@@ -196,3 +196,16 @@ def test_pipeline_keeps_unlabelled_texts(spark, scratch):
     spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string").write.parquet(f"{scratch}/docs")
     found = corpus_pipeline.keep_known_languages(spark, spark.read.parquet(f"{scratch}/docs"), scratch)
     assert sorted(r.doc_id for r in found.collect()) == [3, 4]
+
+
+def test_toxicity_without_texts_of_both_labels(spark, scratch):
+    for name, rows in (("none", []), ("clean", [(1, "the sea"), (None, None)])):
+        spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/{name}/documents.parquet")
+        spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{scratch}/{name}/labels.parquet")
+        assert [(r.score, r.predicted) for r in queries.toxicity_scores(spark, f"{scratch}/{name}").collect()] == [(0.0, 0)] * len(rows)
+
+
+def test_pipeline_on_an_empty_table(spark, scratch):
+    spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
