@@ -39,18 +39,20 @@ def near_duplicate_texts(docs: DataFrame, threshold: float = 0.8, id_col: str =
     """
     spark = docs.sparkSession
     hashed, texts = scratch_path(spark, "text-hashes"), scratch_path(spark, "texts")
-    _min_hashes(docs.select(id_col, text_col)).write.parquet(hashed)
+    _min_hashes(docs.select(id_col, text_col, F.xxhash64(text_col).alias("text_hash"))).write.parquet(hashed)
     rows = spark.read.parquet(hashed)
     (
         rows.where("shingle_set is not null").groupBy("shingle_set")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(id_col).alias("first_id"), F.min("signature").alias("signature"))
+        .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), "text_hash")).alias("first"),
+             F.min("signature").alias("signature"))
+        .select("shingle_set", "copies", F.col("first.id").alias("first_id"), F.col("first.text_hash").alias("first_text"), "signature")
         .withColumn("node", F.monotonically_increasing_id()).write.parquet(texts)
     )
     distinct = spark.read.parquet(texts)
     width = 4 * ROWS
     bands = F.array(*[F.xxhash64(F.lit(b), F.substring("signature", b * width + 1, width)) for b in range(BANDS)])
     groups = signature_components(distinct.select("node", "signature", bands.alias("buckets")), _likely(threshold))
-    members = distinct.join(groups, "node").select("node", "group", "copies", "first_id", "shingle_set")
+    members = distinct.join(groups, "node").select("node", "group", "copies", "first_id", "first_text", "shingle_set")
     counts, components = exact_links(_with_shingles(docs.select(id_col, text_col), members), _by_shingles(threshold))
     named = components.join(distinct.select("node", "first_id"), "node").groupBy("component").agg(F.min("first_id").alias("component_id"))
     found = (
@@ -80,8 +82,8 @@ def _set_key(found: np.ndarray) -> bytes | None:
 
 
 def _min_hashes(docs: DataFrame) -> DataFrame:
-    """(id, shingle_set, signature): a key of the shingle set and its MinHash values."""
-    schema = StructType([docs.schema[0], StructField("shingle_set", BinaryType()), StructField("signature", BinaryType())])
+    """(id, text_hash, shingle_set, signature): a key of the shingle set and its MinHash values."""
+    schema = StructType([docs.schema[0], docs.schema[2], StructField("shingle_set", BinaryType()), StructField("signature", BinaryType())])
     factors = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +104,7 @@ def _min_hashes(docs: DataFrame) -> DataFrame:
                         values[i] = row.tobytes()
                 signatures += values
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary())], names=schema.names)
+                [batch.column(0), batch.column(2), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary())], names=schema.names)
 
     return docs.mapInArrow(hash_texts, schema)
 
@@ -139,23 +141,31 @@ def _likely(threshold: float):
     return similar
 
 
-def _with_shingles(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """The members with their shingle sets, taken from the text of the first row that has each."""
-    id_col = docs.columns[0]
-    found = docs.join(members, docs[id_col].eqNullSafe(members["first_id"])).select(
-        docs[docs.columns[1]].alias("text"), "node", "group", "copies", "shingle_set")
+def _first_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The members with the text of the first row that has their shingles.
+
+    The text's hash keeps rows apart that share an id or have none.
+    """
+    id_col, text_col = docs.columns
+    same = docs[id_col].eqNullSafe(members["first_id"]) & (F.xxhash64(docs[text_col]) == members["first_text"])
+    return docs.join(members, same).select(docs[text_col].alias("text"), "node", "group", "copies", "shingle_set")
 
+
+def _with_shingles(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The members with their shingle sets."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # equal texts that share an id bring a member again
         for batch in batches:
             rows, values = [], []
-            for row, (found_set, key) in enumerate(zip(_sets(batch.column(0)), batch.column(4).to_pylist(), strict=True)):
-                if _set_key(found_set) == key:  # rows with other texts may share the id
+            for row, (found_set, key, node) in enumerate(zip(_sets(batch.column(0)), *(batch.column(c).to_pylist() for c in (4, 1)), strict=True)):
+                if node not in seen and _set_key(found_set) == key:  # other texts may share the hash
+                    seen.add(node)
                     rows.append(row)
                     values.append(found_set.tobytes())
             kept = batch.take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays([*kept.columns[1:4], pa.array(values, pa.binary())], names=["node", "group", "copies", "shingles"])
 
-    return found.mapInArrow(sets, StructType([StructField(c, LongType()) for c in ("node", "group", "copies")]
+    return _first_texts(docs, members).mapInArrow(sets, StructType([StructField(c, LongType()) for c in ("node", "group", "copies")]
                                              + [StructField("shingles", BinaryType())]))
 
 

@@ -209,3 +209,17 @@ def test_pipeline_on_an_empty_table(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_near_duplicate_texts_without_ids_meet_only_themselves(spark, monkeypatch):
+    fetched, fetch = [], near_texts._with_shingles
+
+    def counted(docs, members):
+        found = near_texts._first_texts(docs, members)
+        fetched.append((found.count(), members.count()))
+        return fetch(docs, members)
+
+    monkeypatch.setattr(near_texts, "_with_shingles", counted)
+    texts = [f"{' '.join(str(i * 100 + j) for j in range(60))} {end}" for i in range(40) for end in ("a", "b")]
+    rows = near_texts.near_duplicate_texts(spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")).collect()
+    assert [r.n_links for r in rows] == [1] * 80 and fetched == [(80, 80)]
