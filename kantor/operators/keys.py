@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from kantor.session import materialize
 
 
-def number_rows(df: DataFrame, order: list[str], key: str, start=1, partitions: int | None = None) -> DataFrame:
+def number_rows(df: DataFrame, order: list[str], key: str, start=1, partitions: int | None = None,
+                key_type: str = "int") -> DataFrame:
     """Add ``key`` numbering ``df`` consecutively in ``order`` (a total order) from ``start``.
 
-    ``start`` may be an int or a one-value Column expression (e.g. a literal).
+    ``start`` may be an int or a one-value Column expression (e.g. a literal).  Tables of more than
+    2**31 rows need ``key_type`` long.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -34,6 +36,6 @@ def number_rows(df: DataFrame, order: list[str], key: str, start=1, partitions:
     start_col = start if not isinstance(start, int) else F.lit(start)
     return (
         ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(key, (start_col + F.col("_offset") + F.row_number().over(within) - 1).cast("int"))
+        .withColumn(key, (start_col + F.col("_offset") + F.row_number().over(within) - 1).cast(key_type))
         .drop("_part", "_offset")
     )
