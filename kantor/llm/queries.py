@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kantor.llm import bpe, exact_copies, html_text, language, licenses, near_texts, near_vectors, packing, rans, toxicity
+from kantor.llm import bpe, disclosure, exact_copies, html_text, language, licenses, near_texts, near_vectors, packing, rans, resampling, search, toxicity
 from kantor.llm.fragments import read_tokenizer
 from kantor.session import scratch_path
 
@@ -100,3 +100,22 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
     """Links and components of documents whose word shingles are similar by 0.8 or more."""
     return near_texts.near_duplicate_texts(_table(spark, root, "documents"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds personal data, and words that would reveal it."""
+    kinds = [kind.name for kind in disclosure.KINDS]
+    found = disclosure.sanitise(_table(spark, root, "documents"))
+    return found.select(
+        "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(disclosure.span_list(*kinds), 256).alias("base_sha256"), disclosure.span_list(*kinds, disclosure.TERM).alias("spans"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble those of the benchmark."""
+    return resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"), percent=10)
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match the words of each benchmark item best."""
+    return search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
