@@ -5,20 +5,22 @@ each: currency_seed, stock_files, price_bars, indicator_values,
 rate_responses, extract_lines) and returns a DataFrame.  Jobs whose purpose is
 to load or hand over data also write their tables and files under the
 session's shared checkpoint folder (``spark.checkpoint.dir``), always to new
-paths, and return what they published.
+paths, and return what they published.  Jobs that take a ``place`` keep their
+tables in that folder, where later runs and reports find and extend them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kantor import schemas
 from kantor.operators import movers
 from kantor.operators.calendar import build_date_dimension as calendar_dimension
 from kantor.operators.current import current_bars as reduce_bars
-from kantor.plans import audits, backfill, reports, stock_reports, watermarks
-from kantor.plans.corrections import apply_corrections, fact_corrections
+from kantor.plans import audits, backfill, publishing, reports, stock_reports, watermarks
+from kantor.plans.corrections import fact_corrections
 from kantor.plans.currencies import run_currency_load
 from kantor.plans.indicators import (
     latest_indicator_values,
@@ -43,8 +45,11 @@ from kantor.plans.rates import (
 from kantor.plans.stocks import run_stock_merge
 from kantor.plans.warehouse import Warehouse
 from kantor.session import scratch_path, store
-from kantor.sources import extracts
-from kantor.sources.tables import RawInputs, publish_unseen
+from kantor.sources import extracts, releases
+from kantor.sources.tables import RawInputs
+
+# Lasting tables, as published.
+RATES, PRICES, INDICATORS, WAITING = "FactCurrencyConversion", "FactStockDailyPrice", "FactFinancialIndicator", "WaitingPrices"
 
 # ---------------------------------------------------------------- dimension loads
 
@@ -211,12 +216,12 @@ def sector_quarterly_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def price_movers(spark: SparkSession, root: str) -> DataFrame:
     """The 100 largest day-over-day moves in local close between the two latest dates."""
-    return movers.price_movers(Warehouse(spark, root).price_fact)
+    return movers.price_movers(Warehouse(spark, root).latest_prices())
 
 
 def volume_movers(spark: SparkSession, root: str) -> DataFrame:
     """The 100 largest day-over-day moves in traded volume between the two latest dates."""
-    return movers.volume_movers(Warehouse(spark, root).price_fact)
+    return movers.volume_movers(Warehouse(spark, root).latest_prices())
 
 
 def price_movers_history(spark: SparkSession, root: str) -> DataFrame:
@@ -420,55 +425,73 @@ def backfill_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return extracts.backfill_reconciliation(parsed, wh.current_bars)
 
 
-def _delivered_rates(spark: SparkSession, wh: Warehouse, parsed: DataFrame) -> DataFrame:
-    """Publishes the rate fact, then the delivered rates that it lacks; returns the delivered ones."""
-    fact_path = scratch_path(spark, "fact_rate")
-    publish_unseen(spark, wh.rate_fact, fact_path, backfill.RATE_GRAIN, schemas.FACT_RATE)
-    load = backfill.backfill_rates(parsed, wh.currencies, wh.rate_fact)
-    return backfill.publish_backfill(spark, load, fact_path, scratch_path(spark, "backfill_rates"), backfill.RATE_GRAIN,
-                                     schemas.FACT_RATE)
+def _place(spark: SparkSession, place: str | None) -> str:
+    """The folder of lasting tables that the caller names, else a new one."""
+    return place or scratch_path(spark, "warehouse")
 
 
-def load_rate_extracts(spark: SparkSession, root: str) -> DataFrame:
-    """Delivered exchange-rate files loaded into the rate fact; ``is_new`` marks the rows it lacked."""
-    wh = Warehouse(spark, root)
-    return _delivered_rates(spark, wh, _parsed_lines(wh))
+def _lasting(spark: SparkSession, place: str, name: str, rows: Callable[[], DataFrame]) -> DataFrame:
+    """A published table of the place; loads and publishes it first if the place has none."""
+    if releases.releases(spark, place).where(F.col("table_name") == name).isEmpty():
+        releases.publish(spark, place, {name: rows()})
+    return releases.read_published(spark, place, name)
+
+
+def _load_delivered(spark: SparkSession, place: str, name: str, load: backfill.Backfill) -> DataFrame:
+    """Logs and stages delivered rows and adds those that the published fact lacks; returns the staged ones."""
+    staged = backfill.stage_backfill(spark, load, scratch_path(spark, f"delivered-{name}"), releases.TABLES[name].schema)
+    releases.add_unseen(spark, place, name, staged.where("is_new").drop("is_new"))
+    return staged
 
 
-def load_price_extracts(spark: SparkSession, root: str) -> DataFrame:
-    """Delivered price files loaded into the price fact; ``is_new`` marks the rows it lacked."""
+def _delivered_rates(spark: SparkSession, wh: Warehouse, parsed: DataFrame, place: str) -> DataFrame:
+    """Adds the delivered rates that the published rate fact lacks; returns the delivered ones."""
+    fact = _lasting(spark, place, RATES, lambda: wh.rate_fact)
+    return _load_delivered(spark, place, RATES, backfill.backfill_rates(parsed, wh.currencies, fact))
+
+
+def load_rate_extracts(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Delivered exchange-rate files loaded into the rate fact; ``is_new`` marks the rows it lacked.
+
+    With the ``place`` of an earlier run the fact stored there is extended; the same files again add nothing.
+    """
     wh = Warehouse(spark, root)
+    return _delivered_rates(spark, wh, _parsed_lines(wh), _place(spark, place))
+
+
+def load_price_extracts(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Delivered price files loaded into the price fact of ``place``; ``is_new`` marks the rows it lacked."""
+    wh, place = Warehouse(spark, root), _place(spark, place)
     parsed = _parsed_lines(wh)
-    rates = backfill.with_new_rates(wh.rate_fact, _delivered_rates(spark, wh, parsed))
-    fact_path = scratch_path(spark, "fact_price")
-    fact = publish_unseen(spark, wh.price_fact, fact_path, backfill.PRICE_GRAIN, schemas.FACT_PRICE)
-    load = backfill.backfill_prices(parsed, wh.versions, rates, fact)
-    return backfill.publish_backfill(spark, load, fact_path, scratch_path(spark, "backfill_prices"), backfill.PRICE_GRAIN,
-                                     schemas.FACT_PRICE)
+    _delivered_rates(spark, wh, parsed, place)
+    fact = _lasting(spark, place, PRICES, lambda: wh.price_fact)
+    rates = releases.read_published(spark, place, RATES)
+    return _load_delivered(spark, place, PRICES, backfill.backfill_prices(parsed, wh.versions, rates, fact))
 
 
-def load_indicator_extracts(spark: SparkSession, root: str) -> DataFrame:
-    """Delivered indicator files loaded into the indicator fact; ``is_new`` marks the rows it lacked."""
-    wh = Warehouse(spark, root)
+def load_indicator_extracts(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Delivered indicator files loaded into the indicator fact of ``place``; ``is_new`` marks the rows it lacked."""
+    wh, place = Warehouse(spark, root), _place(spark, place)
     parsed = _parsed_lines(wh)
-    rates = backfill.with_new_rates(wh.rate_fact, _delivered_rates(spark, wh, parsed))
-    fact_path = scratch_path(spark, "fact_indicator")
-    fact = publish_unseen(spark, wh.indicator_fact, fact_path, backfill.INDICATOR_GRAIN, schemas.FACT_INDICATOR)
-    load = backfill.backfill_indicators(parsed, wh.versions, rates, fact)
-    return backfill.publish_backfill(spark, load, fact_path, scratch_path(spark, "backfill_indicators"),
-                                     backfill.INDICATOR_GRAIN, schemas.FACT_INDICATOR)
+    _delivered_rates(spark, wh, parsed, place)
+    fact = _lasting(spark, place, INDICATORS, lambda: wh.indicator_fact)
+    rates = releases.read_published(spark, place, RATES)
+    return _load_delivered(spark, place, INDICATORS, backfill.backfill_indicators(parsed, wh.versions, rates, fact))
 
 
-def reload_unconverted_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Bars that found no rate when loaded and have one now, added to the price fact; the log keeps the others."""
-    wh = Warehouse(spark, root)
-    delivered = _delivered_rates(spark, wh, _parsed_lines(wh))
-    fact_path = scratch_path(spark, "fact_price")
-    publish_unseen(spark, wh.price_fact, fact_path, backfill.PRICE_GRAIN, schemas.FACT_PRICE)
-    ready, waiting = backfill.convert_waiting_bars(wh.price_load.no_match, wh.currencies, delivered)
+def reload_unconverted_prices(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Bars that found no rate when loaded and have one now, added to the price fact of ``place``.
+
+    The bars still without a rate replace the published log of waiting bars, in the same release.
+    """
+    wh, place = Warehouse(spark, root), _place(spark, place)
+    delivered = _delivered_rates(spark, wh, _parsed_lines(wh), place)
+    fact = _lasting(spark, place, PRICES, lambda: wh.price_fact)
+    log = _lasting(spark, place, WAITING, lambda: wh.price_load.no_match)
+    ready, waiting = backfill.convert_waiting_bars(log, wh.currencies, delivered)
     ready = store(ready, "reloaded-prices")
-    publish_unseen(spark, ready, fact_path, backfill.PRICE_GRAIN, schemas.FACT_PRICE)
-    waiting.write.option("header", True).option("quoteAll", True).csv(scratch_path(spark, "price_no_match"))
+    grain = backfill.PRICE_GRAIN
+    releases.publish(spark, place, {PRICES: fact.unionByName(ready.join(fact.select(*grain), grain, "left_anti")), WAITING: waiting})
     return ready
 
 
@@ -504,9 +527,12 @@ def write_incremental_extracts(spark: SparkSession, root: str, loaded_until: str
 # ---------------------------------------------------------------- warehouse audit
 
 
-def date_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """The calendar dimension over its default bounds (it needs no input table)."""
-    return calendar_dimension(spark)
+def publish_warehouse(spark: SparkSession, root: str, place: str | None = None, moments: list[str] | None = None) -> DataFrame:
+    """Publish the warehouse as it stood at some moments into ``place`` and show what each release changed.
+
+    Reports read the published tables: see ``kantor.plans.publishing`` and ``kantor.sources.releases``.
+    """
+    return publishing.publish_releases(spark, root, _place(spark, place), moments or publishing.RELEASE_MOMENTS)
 
 
 def warehouse_integrity_check(spark: SparkSession, root: str) -> DataFrame:
@@ -519,6 +545,12 @@ def warehouse_integrity_check(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental refresh
 
 
+def _replayed(spark: SparkSession, wh: Warehouse, runs: list[str] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The price, rate and indicator facts that the incremental runs leave."""
+    return replay_refresh(spark, wh.raw.rate_responses, wh.raw.price_bars, wh.versions, wh.currencies, runs or weekly_runs(),
+                          wh.raw.indicator_values)
+
+
 def refresh_facts(spark: SparkSession, root: str, runs: list[str] | None = None, tables: str | None = None) -> DataFrame:
     """The price fact left by the weekly incremental runs (every Monday 2016-01-04 to 2024-07-01 by default).
 
@@ -526,26 +558,22 @@ def refresh_facts(spark: SparkSession, root: str, runs: list[str] | None = None,
     the folder of a stopped run to finish it.
     """
     wh = Warehouse(spark, root)
-    prices, rates, indicators = replay_refresh(spark, wh.raw.rate_responses, wh.raw.price_bars, wh.versions, wh.currencies,
-                                               runs or weekly_runs(), wh.raw.indicator_values)
+    prices, rates, indicators = _replayed(spark, wh, runs)
     return publish_refresh(spark, prices, rates, indicators, wh.versions, wh.currencies, tables or scratch_path(spark, "refresh"))
 
 
-def restate_price_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Corrections that make the incrementally loaded price fact equal a full load; writes the corrected table.
+def restate_price_facts(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Corrections that make the incrementally loaded price fact equal a full load, applied to the fact in ``place``.
 
-    The stored table stays as it is until the corrected one is complete, so a stopped run can start again.
+    Readers see the fact before or after all corrections, and running the job again finds none.
     """
-    stored = refresh_facts(spark, root)
-    corrections = store(fact_corrections(stored, Warehouse(spark, root).price_fact), "corrections")
-    corrected = scratch_path(spark, "fact_price")
-    publish_unseen(spark, apply_corrections(stored, corrections), corrected, backfill.PRICE_GRAIN, schemas.FACT_PRICE)
+    wh, place = Warehouse(spark, root), _place(spark, place)
+    stored = _lasting(spark, place, PRICES, lambda: _replayed(spark, wh)[0])
+    corrections = store(fact_corrections(stored, wh.price_fact), "corrections")
+    releases.apply_changes(spark, place, PRICES, corrections)
     return corrections
 
 
 def refresh_indicator_facts(spark: SparkSession, root: str, runs: list[str] | None = None) -> DataFrame:
     """The indicator fact left by the weekly incremental runs, by the same watermark rule as prices."""
-    wh = Warehouse(spark, root)
-    _, _, indicators = replay_refresh(spark, wh.raw.rate_responses, wh.raw.price_bars, wh.versions, wh.currencies,
-                                      runs or weekly_runs(), wh.raw.indicator_values)
-    return indicators
+    return _replayed(spark, Warehouse(spark, root), runs)[2]

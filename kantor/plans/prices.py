@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kantor import schemas
@@ -56,6 +56,12 @@ def resolve_bars(current: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def first_overflow(local: list[Column], rate: Column) -> Column:
+    """The first price without an exact value in money, before or after conversion (infinite or too large); else null."""
+    return F.coalesce(*[F.when(amount.isNull() | (rate.isNotNull() & convert_money(amount, rate).isNull()), F.lit(price))
+                        for price, amount in zip(schemas.PRICE_COLUMNS, local)])
+
+
 def classify_bars(current: DataFrame, versions: DataFrame, rate_fact: DataFrame,
                   identity_rate: bool = False) -> DataFrame:
     """Every current bar with its reject reason, matched version, local prices and rate (null if none)."""
@@ -68,10 +74,7 @@ def classify_bars(current: DataFrame, versions: DataFrame, rate_fact: DataFrame,
     if identity_rate:
         priced = priced.withColumn("_rate", F.when(F.col("StockKey").isNotNull(),
                                                    F.coalesce("_rate", F.lit(1).cast(schemas.RATE))))
-    # An infinite price, or one too large for money before or after conversion, has no exact value.
-    too_large = F.coalesce(*[
-        F.when(F.col(local).isNull() | (F.col("_rate").isNotNull() & convert_money(local, "_rate").isNull()), F.lit(price))
-        for price, local in zip(schemas.PRICE_COLUMNS, LOCAL)])
+    too_large = first_overflow([F.col(local) for local in LOCAL], F.col("_rate"))
     overflows = F.col("reason").isNull() & too_large.isNotNull()
     return priced.withColumns({
         "reason": F.when(overflows, F.lit("overflow")).otherwise(F.col("reason")),

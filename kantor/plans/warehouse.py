@@ -12,9 +12,11 @@ plan.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kantor.operators.current import current_bars
 from kantor.plans.currencies import load_currencies
@@ -27,9 +29,10 @@ from kantor.sources.tables import RawInputs
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, identity_rate: bool = False, fetched_before: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, identity_rate: bool = False, fetched_before: str | None = None,
+                 files_before: str | None = None):
         self.spark = spark
-        self.raw = RawInputs(spark, root, fetched_before)
+        self.raw = RawInputs(spark, root, fetched_before, files_before)
         self.identity_rate = identity_rate
 
     @cached_property
@@ -78,6 +81,20 @@ class Warehouse:
         """The price fact: a filter over the bars classified (and materialized) once."""
         return self.price_load.facts
 
+    def latest_prices(self, days: int = 31) -> DataFrame:
+        """The last weeks of the price fact, for reports on its two latest dates; all of it if those lie further back.
+
+        A fact row depends only on the bars of its own day, so only the last days are read and loaded.
+        """
+        self.dimensions_ready()
+        last = self.raw.price_bars.agg(F.max("Date")).first()[0]
+        if last is not None:
+            bars = self.raw.price_bars.where(F.col("Date") > last - timedelta(days=days))
+            facts = store(split_bars(classify_bars(current_bars(bars), self.versions, self.rate_fact, self.identity_rate)).facts, "latest-prices")
+            if facts.select("DateKey").distinct().count() > 1:
+                return facts
+        return self.price_fact
+
     @cached_property
     def indicator_load(self) -> IndicatorLoad:
         self.dimensions_ready()

@@ -112,6 +112,12 @@ FACT_PRICE = _struct(
     ("VolumeAmount", LongType()),
 )
 
+# Price bars tied to a stock that found no exchange rate yet.
+WAITING_PRICES = _struct(
+    ("StockKey", IntegerType()), ("DateKey", IntegerType()), ("YahooTicker", StringType()), ("LocalCurrencyKey", IntegerType()),
+    *[(f"{p}Price_LocalCurrency", MONEY) for p in PRICE_COLUMNS], ("VolumeAmount", LongType()),
+)
+
 FACT_INDICATOR = _struct(
     ("StockKey", IntegerType()), ("QuarterDateKey", IntegerType()), ("LocalCurrencyKey", IntegerType()),
     ("NetIncome_LocalCurrency", MONEY), ("NetIncome_PLN", MONEY),
@@ -120,6 +126,15 @@ FACT_INDICATOR = _struct(
     ("ProfitMargin", RATIO), ("OperatingMargin", RATIO), ("ReturnOnAsset", RATIO), ("CurrentRatio", RATIO),
 )
 
+# One row per release and table: what the release did to it, and the folders that hold its parts.
+RELEASES = _struct(
+    ("version", LongType()), ("released_at", TimestampNTZType()), ("table_name", StringType()), ("rows", LongType()),
+    ("added", LongType()), ("changed", LongType()), ("removed", LongType()),
+    ("parts", ArrayType(_struct(
+        ("part", IntegerType()), ("folder", StringType()), ("rows", LongType()), ("digest", ArrayType(LongType())),
+        ("latest", ArrayType(IntegerType()))))),
+)
+
 # Column widths of the warehouse's string columns (characters).
 STOCK_WIDTHS = {
     "StockSymbol": 50, "BloombergTicker": 50, "YahooTicker": 50, "StockName": 100,

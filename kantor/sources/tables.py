@@ -19,19 +19,21 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 class RawInputs:
     """The six landed inputs under one folder, read lazily with fixed schemas.
 
-    With ``fetched_before`` the vendor feeds hold only rows fetched before that day at 00:00.
+    With ``fetched_before`` the vendor feeds hold only rows fetched before that moment, and with
+    ``files_before`` the stock files only those loaded before it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fetched_before: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, fetched_before: str | None = None, files_before: str | None = None):
         self.spark = spark
         self.root = root
-        self.fetched_before = fetched_before
+        self.before = {"fetched_at": fetched_before, "file_ts": files_before}
 
     def table(self, name: str) -> DataFrame:
         rows = read_raw(self.spark, self.root, name)
-        if self.fetched_before is None or "fetched_at" not in rows.columns:
-            return rows
-        return rows.where(F.col("fetched_at") < F.lit(self.fetched_before).cast("timestamp_ntz"))
+        for landed, moment in self.before.items():
+            if moment is not None and landed in rows.columns:
+                rows = rows.where(F.col(landed) < F.lit(moment).cast("timestamp_ntz"))
+        return rows
 
     @property
     def currency_seed(self) -> DataFrame:
