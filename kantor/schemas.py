@@ -126,6 +126,18 @@ FACT_INDICATOR = _struct(
     ("ProfitMargin", RATIO), ("OperatingMargin", RATIO), ("ReturnOnAsset", RATIO), ("CurrentRatio", RATIO),
 )
 
+# Tables that the streaming jobs keep: current bars, rejected bars, and how far each stream has come.
+CURRENT_BARS = _struct(
+    ("YahooTicker", StringType()), ("DateKey", IntegerType()), ("Date", DateType()), ("fetch_id", LongType()),
+    ("fetched_at", TimestampNTZType()), *[(p, DoubleType()) for p in [*PRICE_COLUMNS, "AdjClose"]], ("Volume", LongType()),
+    ("copies", IntegerType()), ("superseded", IntegerType()), ("conflict", BooleanType()),
+)
+REJECTED_BARS = _struct(
+    ("YahooTicker", StringType()), ("DateKey", IntegerType()), ("Date", DateType()), ("fetch_id", LongType()), ("reason", StringType()),
+    ("column", StringType()), *[(p, DoubleType()) for p in PRICE_COLUMNS], ("Volume", LongType()),
+)
+APPLIED_BATCHES = _struct(("stream", StringType()), ("microbatch", LongType()))
+
 # One row per release and table: what the release did to it, and the folders that hold its parts.
 RELEASES = _struct(
     ("version", LongType()), ("released_at", TimestampNTZType()), ("table_name", StringType()), ("rows", LongType()),
