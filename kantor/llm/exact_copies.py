@@ -7,18 +7,24 @@ once is only a hit; the contents of all its documents are then fetched by their
 and compared byte by byte.
 
 The state lives in a folder that the caller may name.  Running the operator again with the
-same folder takes up only what has arrived since, and sees copies of earlier documents.
+same folder takes up only the files that it has not seen, and finds copies of earlier documents,
+whose contents it reads from their own files; these must stay as they were.
+
+Very long texts are hashed and compared whole, and further columns are ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from kantor.session import materialize, scratch_path
+from kantor.session import materialize, scratch_path, store
+from kantor.sources.tables import read_table
 
 WHITE_SPACE = "\t\n\v\f\r "
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,10 +51,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     spark = docs.sparkSession
     state_dir = state_dir or scratch_path(spark, "copies")
-    text = F.col(text_col)
-    located = docs.select(
-        F.col(id_col).alias("doc_id"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"),
-        text.alias("text"))
+    known = store(read_table(spark, f"{state_dir}/arrivals", StructType([StructField("file", StringType())])).distinct(), "known-files")
+    located = _located(docs, text_col, F.col(id_col).alias("doc_id"))
+    later = not known.isEmpty()
+    if later:
+        located = located.join(known, "file", "left_anti")
     arrivals = located.select(
         "doc_id", "file", "row", digest(without_white_space(F.col("text"))).alias("digest"),
         F.coalesce(F.char_length("text"), F.lit(0)).alias("n_points"))
@@ -60,7 +67,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
     arrived = spark.read.parquet(f"{state_dir}/arrivals")
     hits = arrived.join(state.where("group_size > 1").select("digest"), "digest")
-    contents = located.join(hits.select("digest", "file", "row"), ["file", "row"]).select(
+    texts = located.select("file", "row", "text")
+    if later:
+        files = [unquote(row.file) for row in hits.join(known, "file", "left_semi").select("file").distinct().collect()]
+        if files:  # no more than the files that the caller has handed over
+            texts = texts.unionByName(_located(spark.read.schema(StructType([docs.schema[text_col]])).parquet(*files), text_col))
+    contents = texts.join(hits.select("digest", "file", "row"), ["file", "row"]).select(
         "digest", "file", "row", without_white_space(F.col("text")).alias("content"))
     differing = materialize(
         contents.groupBy("digest").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b").select("digest"))
@@ -74,6 +86,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return found.join(differing, "digest", "left_anti").unionByName(apart).withColumnRenamed("doc_id", id_col)
 
 
+def _located(docs: DataFrame, text_col: str, *columns: Column) -> DataFrame:
+    """Texts with the file and row where they lie."""
+    place = docs.metadataColumn("_metadata")
+    return docs.select(*columns, place["file_path"].alias("file"), place["row_index"].alias("row"), F.col(text_col).alias("text"))
+
+
 def _preference() -> Column:
     """Sorts the document that stays first."""
     return F.struct((-F.col("n_points")).alias("points"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "file", "row")

@@ -127,11 +127,13 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """The given rows with ``sequence_id`` and ``offset``, the place of each piece.
 
     ``pieces`` has a whole number ``length`` between 1 and ``capacity`` in each row; rows
-    with another or no length are kept and get nulls.  Further columns are passed on.
+    with another or no length are kept and get nulls.  Further columns are passed on, whatever
+    their names; earlier columns ``sequence_id`` and ``offset`` are replaced.
     """
     spark = pieces.sparkSession
     path = scratch_path(spark, "pieces")
-    pieces.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("given"), "length", F.monotonically_increasing_id().alias("_row")).write.parquet(path)
     stored = spark.read.parquet(path)
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
     fitting = F.col("length").between(1, capacity)
@@ -143,10 +145,11 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     numbered = (
         slotted.withColumn("_in_slot", F.row_number().over(Window.partitionBy("length", "_slot").orderBy("_row")))
         .join(firsts, ["length", "_slot"])
-        .select(*pieces.columns, (F.col("_first") + F.col("_in_slot") - 1).alias("_number"))
+        .select("given", "length", (F.col("_first") + F.col("_in_slot") - 1).alias("_number"))
     )
-    placed = _place(numbered, plan_packing(histogram, capacity), pieces.schema)
-    return placed.unionByName(stored.where(~F.coalesce(fitting, F.lit(False))).select(*pieces.columns), allowMissingColumns=True)
+    placed = _place(numbered, plan_packing(histogram, capacity), numbered.drop("_number").schema)
+    others = stored.where(~F.coalesce(fitting, F.lit(False))).select("given", "length")
+    return placed.unionByName(others, allowMissingColumns=True).select("given.*", "sequence_id", "offset")
 
 
 def _place(numbered: DataFrame, runs: list[tuple[int, int, int, int, int]], schema: StructType) -> DataFrame:

@@ -89,6 +89,25 @@ def test_exact_duplicates_with_colliding_digests_and_later_arrivals(spark, scrat
     assert exact_copies.exact_duplicates(_stored(_docs(spark, []), f"{scratch}/none")).count() == 0
 
 
+def test_exact_duplicates_over_three_deliveries(spark, scratch):
+    """Each call adds files, one repeats an old one; colliding digests are told apart by contents of all files."""
+    rnd = random.Random(4)
+    texts = [rnd.choice(["a", "a ", " a", "b", "b b", "c", "", None, "d" * rnd.randint(1, 3)]) for _ in range(90)]
+    files = []
+    for n in range(3):
+        folder = f"{scratch}/part {n}"
+        spark.createDataFrame([(i, texts[i]) for i in range(30 * n, 30 * n + 30)], "doc_id long, text string").coalesce(1).write.parquet(folder)
+        files.append(folder)
+    for name, digest in (("sha", exact_copies.sha256), ("few", lambda text: F.substring(F.sha2(text, 256), 1, 0))):
+        for n, delivered in enumerate([files[:1], files[:2], files[2:]], 1):
+            found = exact_copies.exact_duplicates(spark.read.parquet(*delivered), state_dir=f"{scratch}/{name}", digest=digest).collect()
+            groups = {}
+            for i, text in enumerate(texts[:30 * n]):
+                groups.setdefault("".join((text or "").split()), []).append((-len(text or ""), i))
+            expected = {i: (min(group)[1], len(group), i == min(group)[1]) for group in groups.values() for _, i in group}
+            assert len(found) == 30 * n and {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in found} == expected
+
+
 def _shingles(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1 if words else 0))}
@@ -171,6 +190,23 @@ def test_pipeline_keeps_columns_and_packs(spark, small_dir, scratch):
     assert docs.where("sequence_id is null").count() == 0
 
 
+def test_pipeline_with_columns_of_any_name(spark, small_dir, scratch):
+    names = ["file", "row", "_file", "_key", "_row", "_slot", "key", "doc", "given", "_metadata", "sequence_id"]
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+    plain = spark.read.parquet(f"{small_dir}/documents.parquet")
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        docs.write.parquet(f"{scratch}/{number}")
+        plain.write.parquet(f"{scratch}/plain{number}")
+        docs, plain = (stage(spark, spark.read.parquet(f"{scratch}/{kind}{number}"), small_dir) for kind in ("", "plain"))
+        if number < 4:
+            rows = docs.collect()
+            assert all(row[name] == f"{name}{row.doc_id}" for row in rows for name in names)
+            assert {row.doc_id for row in rows} == {row.doc_id for row in plain.select("doc_id").collect()}
+    pieces = packing.pack(spark.createDataFrame([(5, "a", "b")], "length int, _row string, _slot string")).first()
+    assert (pieces["_row"], pieces["_slot"], pieces.sequence_id, pieces.offset) == ("a", "b", 0, 0)
+    assert docs.count() == plain.count() > 0
+
+
 def test_pipeline_drops_single_rows_where_ids_are_missing_or_repeated(spark, scratch):
     # Texts and the marked word are made up for this test.
     rnd = random.Random(8)
