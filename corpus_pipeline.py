@@ -25,27 +25,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     profiles = language.learn_profiles(docs.where(~held_out()))
     if not profiles:
         return docs.where(F.col("text").rlike(language.LETTER))
-    found = language.identify_languages(_keyed(docs), profiles, id_col="_key")
+    found = language.identify_languages(_keyed(docs), profiles, id_col="key")
     bad = (F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE)
-    return _without(docs, found.where(bad))
+    return _without(docs, _places(found.where(bad)))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops texts that the toxicity model marks."""
     model = toxicity.learn_toxicity(docs.where(~held_out()), spark.read.parquet(f"{root}/labels.parquet"))
-    return _without(docs, toxicity.score_toxicity(_keyed(docs), model, id_col="_key").where(F.col("score") >= TOXIC_FROM))
+    scored = toxicity.score_toxicity(_keyed(docs), model, id_col="key")
+    return _without(docs, _places(scored.where(F.col("score") >= TOXIC_FROM)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one document of each group that is equal but for white space."""
-    dropped = exact_copies.exact_duplicates(docs).where("not kept").select("file", "row")
-    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    return placed.join(dropped, (F.col("_file") == F.col("file")) & (F.col("_row") == F.col("row")), "left_anti").select(*docs.columns)
+    return _without(docs, exact_copies.exact_duplicates(docs).where("not kept").select("file", "row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one document of each group of similar texts."""
-    return _without(docs, near_texts.near_duplicate_texts(_keyed(docs), id_col="_key").where("not kept"))
+    return _without(docs, _places(near_texts.near_duplicate_texts(_keyed(docs), id_col="key").where("not kept")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -74,13 +73,19 @@ def run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Adds ``_key``, unique also where ids are missing or repeated; it sorts by id, rows without id last."""
-    return docs.withColumn("_key", F.struct(
-        F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))
+    """Texts with a key that is unique also where ids are missing or repeated; it sorts by id, rows without id last."""
+    place = docs.metadataColumn("_metadata")
+    return docs.select("text", F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", place["file_path"].alias("file"), place["row_index"].alias("row")).alias("key"))
+
+
+def _places(keyed: DataFrame) -> DataFrame:
+    """Where the rows with these keys lie; stored, so that their size decides how to join."""
+    return store(keyed.select("key.file", "key.row"), "rejected")
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents but for the rejected rows, which ``_key`` names by file and row number."""
-    places = store(rejected.select(F.col("_key.file").alias("_file"), F.col("_key.row").alias("_row")), "rejected")  # stored, so its size decides how to join
-    key = F.col("_key")
-    return _keyed(docs).join(places, (key["file"] == F.col("_file")) & (key["row"] == F.col("_row")), "left_anti").select(*docs.columns)
+    """The documents but for those at the rejected files and row numbers, whatever their columns are called."""
+    place = docs.metadataColumn("_metadata")
+    located = docs.select(F.struct("*").alias("doc"), place["file_path"].alias("file"), place["row_index"].alias("row"))
+    return located.join(rejected, ["file", "row"], "left_anti").select("doc.*")
