@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kantor.operators import movers
@@ -162,9 +162,9 @@ def price_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Current bars that the price load rejects; fails unless facts, rejects and no-match rows are all current bars."""
     wh = Warehouse(spark, root)
     load = wh.price_load
-    rejects = store(rejected_bars(load), "price-rejects")
-    parts = load.facts.count() + load.no_match.count() + rejects.count()
-    if parts != wh.current_bars.count():
+    written = Observation()
+    rejects = store(rejected_bars(load).observe(written, F.count(F.lit(1)).alias("rows")), "price-rejects")
+    if load.facts.count() + load.no_match.count() + written.get["rows"] != wh.bars_seen.get["rows"]:
         raise ValueError("facts, rejects and no-match rows do not add up to the current bars")
     return rejects
 

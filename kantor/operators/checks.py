@@ -6,7 +6,7 @@ aggregate, so many checks over many tables run as one Spark job when unioned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -37,3 +37,11 @@ def check_columns(df: DataFrame, widths: dict[str, int]) -> DataFrame:
         F.struct(F.lit("not_null").alias("check_name"), F.col("not_null").alias("violations")),
         F.struct(F.lit("width").alias("check_name"), F.col("width").alias("violations")),
     )).alias("c")).select("c.check_name", "c.violations")
+
+
+def write_counted(df: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Writes a table to a new path and reads it back, with its rows and null cells counted by the write itself."""
+    counts = Observation()
+    nulls = sum((F.count_if(F.col(c).isNull()) for c in df.columns), F.lit(0))
+    df.observe(counts, F.count(F.lit(1)).alias("rows"), nulls.cast("long").alias("nulls")).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), counts.get

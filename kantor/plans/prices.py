@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kantor import schemas
 from kantor.functions import convert_money, date_key, is_missing, round_exact_half_even
 from kantor.operators.asof import lookup_as_of
-from kantor.operators.checks import check_columns, check_references, check_unique
+from kantor.operators.checks import check_references, check_unique, write_counted
 from kantor.sources.tables import conform, publish_unseen
 
 LOCAL = [f"{p}Price_LocalCurrency" for p in schemas.PRICE_COLUMNS]
@@ -111,19 +111,17 @@ def run_price_load(spark: SparkSession, load: PriceLoad, fact_path: str, staging
     """Write rejects, the quoted no-match log and staging; check staging; publish unseen grains."""
     load.rejected.write.mode("overwrite").parquet(reject_path)
     load.no_match.write.mode("overwrite").option("header", True).option("quoteAll", True).csv(no_match_path)
-    load.facts.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.schema(schemas.FACT_PRICE).parquet(staging_path)
+    staged, counts = write_counted(load.facts, staging_path)
     grain = ["StockKey", "DateKey"]
     problems = (
         check_unique(staged, grain)
         .unionByName(check_references(staged, versions, ["StockKey"]))
         .unionByName(check_references(staged.withColumnRenamed("LocalCurrencyKey", "CurrencyKey"), currencies,
                                       ["CurrencyKey"]))
-        .unionByName(check_columns(staged, {}))
     ).where("violations > 0")
     found = problems.collect()
-    if found:
-        raise ValueError(f"price staging fails its checks: {found}")
+    if found or counts["nulls"]:
+        raise ValueError(f"price staging fails its checks: {counts['nulls']} null cells, {found}")
     return publish_unseen(spark, staged, fact_path, grain, schemas.FACT_PRICE)
 
 

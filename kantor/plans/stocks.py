@@ -74,13 +74,14 @@ def split_stock_rows(files: DataFrame, currencies: DataFrame) -> tuple[DataFrame
     return accepted, rejected
 
 
-def merge_stock_dimension(files: DataFrame, currencies: DataFrame,
-                          existing: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def merge_stock_dimension(files: DataFrame, currencies: DataFrame, existing: DataFrame | None = None,
+                          last_key: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply stock files to the dimension; return (all versions, rejected rows).
 
     With ``existing`` the files are applied on top of a stored dimension: its
     active versions seed the comparison and new keys continue after its largest
-    key.  Files must then be newer than those already applied.
+    key.  Files must then be newer than those already applied.  ``existing`` may hold only the
+    symbols that the files name, if ``last_key`` gives the largest key of all.
     """
     accepted, rejected = split_stock_rows(files, currencies)
     rows = accepted.select(
@@ -98,7 +99,7 @@ def merge_stock_dimension(files: DataFrame, currencies: DataFrame,
             F.lit(True).alias("_seed"), "StockKey", F.col("ValidFromDate").alias("_seed_from"),
         )
         rows = seeds.unionByName(rows)
-        top = existing.agg(F.max("StockKey")).first()[0]
+        top = last_key if last_key is not None else existing.agg(F.max("StockKey")).first()[0]
         start_key = (top or 0) + 1
 
     by_symbol = Window.partitionBy("StockSymbol").orderBy(*FILE_ORDER)

@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kantor.operators.current import current_bars
@@ -34,6 +34,7 @@ class Warehouse:
         self.spark = spark
         self.raw = RawInputs(spark, root, fetched_before, files_before)
         self.identity_rate = identity_rate
+        self.bars_seen = Observation()
 
     @cached_property
     def currencies(self) -> DataFrame:
@@ -73,8 +74,14 @@ class Warehouse:
     @cached_property
     def price_load(self) -> PriceLoad:
         """Every current bar classified once, then split into facts, rejects and no-match rows."""
+        return split_bars(self.classified_bars)
+
+    @cached_property
+    def classified_bars(self) -> DataFrame:
+        """The stored result of classifying every current bar; ``bars_seen`` counts those that went in, in the same pass."""
         self.dimensions_ready()
-        return split_bars(store(classify_bars(self.current_bars, self.versions, self.rate_fact, self.identity_rate), "bars"))
+        seen = self.current_bars.observe(self.bars_seen, F.count(F.lit(1)).alias("rows"))
+        return store(classify_bars(seen, self.versions, self.rate_fact, self.identity_rate), "bars")
 
     @property
     def price_fact(self) -> DataFrame:
