@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kantor.operators import movers
 from kantor.operators.calendar import build_date_dimension as calendar_dimension
 from kantor.operators.current import current_bars as reduce_bars
-from kantor.plans import audits, backfill, publishing, reports, stock_reports, watermarks
+from kantor.plans import audits, backfill, portfolio, publishing, reports, stock_reports, watermarks
 from kantor.plans.corrections import fact_corrections
 from kantor.plans.currencies import run_currency_load
 from kantor.plans.indicators import (
@@ -495,6 +495,36 @@ def reload_unconverted_prices(spark: SparkSession, root: str, place: str | None
     return ready
 
 
+def complete_price_history(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Every usable price of the feed and of delivered files, PLN-quoted stocks included, published as one table."""
+    return _price_history(spark, Warehouse(spark, root), _place(spark, place))
+
+
+def _price_history(spark: SparkSession, wh: Warehouse, place: str) -> DataFrame:
+    parsed = _parsed_lines(wh)
+    delivered = store(backfill.backfill_rates(parsed, wh.currencies, wh.rate_fact).facts, "delivered-rates")
+    reloaded, bars = backfill.convert_waiting_bars(wh.price_load.no_match, wh.currencies, delivered)
+    files, lines = portfolio.delivered_prices(
+        backfill.backfill_prices(parsed, wh.versions, backfill.with_new_rates(wh.rate_fact, delivered), wh.price_fact), wh.currencies)
+    for name, rows in (("waiting-bars", bars), ("waiting-lines", lines)):
+        rows.write.option("header", True).option("quoteAll", True).csv(scratch_path(spark, name))
+    releases.publish(spark, place, {"PriceHistory": portfolio.complete_history(wh.price_fact, reloaded, files)})
+    return releases.read_published(spark, place, "PriceHistory")
+
+
+def blue_chip_index(spark: SparkSession, root: str, size: int = portfolio.INDEX_SIZE) -> DataFrame:
+    """A daily PLN index of the most traded stocks, renewed every quarter."""
+    wh = Warehouse(spark, root)
+    return portfolio.blue_chip_index(wh.with_symbol(_price_history(spark, wh, _place(spark, None))), size)
+
+
+def stock_risk_report(spark: SparkSession, root: str) -> DataFrame:
+    """What holding each stock earned and risked in PLN: return, deepest fall, recovery and beta against the index."""
+    wh = Warehouse(spark, root)
+    history = wh.with_symbol(_price_history(spark, wh, _place(spark, None)))
+    return portfolio.stock_risk(history, portfolio.blue_chip_index(history))
+
+
 def write_incremental_extracts(spark: SparkSession, root: str, loaded_until: str = "2024-01-01",
                                as_of: str = watermarks.RUN_DATE) -> DataFrame:
     """The three extracts of one incremental run: feed rows dated within what each key still has to fetch.

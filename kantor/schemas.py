@@ -112,6 +112,8 @@ FACT_PRICE = _struct(
     ("VolumeAmount", LongType()),
 )
 
+PRICE_HISTORY = StructType([*FACT_PRICE.fields, StructField("source", StringType())])
+
 # Price bars tied to a stock that found no exchange rate yet.
 WAITING_PRICES = _struct(
     ("StockKey", IntegerType()), ("DateKey", IntegerType()), ("YahooTicker", StringType()), ("LocalCurrencyKey", IntegerType()),
