@@ -1,13 +1,15 @@
 """Licence scan with a positional index of rare words.
 
-Licence notices and phrases are templates.  An index lists, for each word, the templates
-that hold it and where.  Of the licence words of a text the rarest are looked up, by how few
-documents of the corpus hold them: only they can start a find.  Each of their places proposes
-a template at one position, other words of the template are counted at the places that
-follow from it, and a find stands when every mandatory key phrase is there word for word.
-
-A phrase that is mandatory as a whole is found at each of its places, since its rarest word
-stands in all of them.
+Licence texts, notices and phrases are templates.  An index lists, for each of their mandatory
+words, the templates that hold it and where.  How rare a word is follows from the documents of
+the whole corpus.  In each text, the rarest mandatory words of every template that it could hold
+are looked up: each of their places in the text, less the place in the template, gives a
+position where the template would begin.  Positions that all looked-up words agree on are
+candidates, and a candidate is a find when every mandatory key phrase stands there word for word.
+
+A template needs all its mandatory words, so the rarest of them are in every text that holds it,
+and no place is missed.  Null and empty texts have no finds, long texts are read whole, repeated
+rows give the same finds each, an empty table none, and further columns are ignored.
 """
 
 from __future__ import annotations
@@ -24,9 +26,15 @@ from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, Stri
 WORD = rb"[0-9a-z\x80-\xff]+"
 # Short phrases and the label of each; every place counts.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-# Notices by label: the wording, in which the parts between braces are mandatory.
+# Notices and licence texts by label: the wording, in which the parts between braces are mandatory.
 NOTICES = {
-    "mit": ["released under the {mit license}", "{permission is hereby granted free of charge to any person obtaining a copy} of this software and associated documentation files"],
+    "mit": [
+        "{permission is hereby granted free of charge to any person obtaining a copy} of this software and associated documentation files the "
+        "software to deal in the software without restriction including without limitation the rights to {use copy modify merge publish "
+        "distribute sublicense and or sell copies} of the software and to permit persons to whom the software is furnished to do so subject to "
+        "the following conditions the above copyright notice and this permission notice shall be included in all copies or substantial portions "
+        "of the software the software is {provided as is without warranty of any kind}",
+        "released under the {mit license}", "{permission is hereby granted free of charge to any person obtaining a copy} of this software and associated documentation files"],
     "apache-2.0": ["licensed under the {apache license version 2 0}"],
     "cc-by-nc": ["licensed under {cc by nc}", "{creative commons attribution noncommercial}"],
     "cc-by-sa": ["licensed under {cc by sa}", "{creative commons attribution sharealike}"],
@@ -36,8 +44,14 @@ NOTICES = {
     "lgpl": ["gnu {lesser general public license}"],
     "agpl": ["gnu {affero general public license}"],
     "mpl-2.0": ["subject to the terms of the {mozilla public license}"],
-    "bsd": ["{redistribution and use in source and binary forms} with or without modification are permitted", "released under the {bsd license}"],
-    "isc": ["{permission to use copy modify and or distribute this software} for any purpose with or without fee is hereby granted"],
+    "bsd": [
+        "{redistribution and use in source and binary forms} with or without modification are permitted provided that the following conditions "
+        "are met {redistributions of source code must retain the above copyright notice} this list of conditions and the following disclaimer",
+        "{redistribution and use in source and binary forms} with or without modification are permitted", "released under the {bsd license}"],
+    "isc": [
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the "
+        "{above copyright notice and this permission notice appear in all copies}",
+        "{permission to use copy modify and or distribute this software} for any purpose with or without fee is hereby granted"],
     "unlicense": ["this is free and unencumbered software released into the {public domain}"],
 }
 
@@ -56,10 +70,11 @@ def templates() -> list[Template]:
     found = [Template(label, tuple(p.encode().split()), tuple(range(len(p.split()))), True) for p, label in PHRASES.items()]
     for label, notices in NOTICES.items():
         for notice in notices:
-            head, key, _ = re.split("[{}]", notice)
-            first = len(head.split())
-            words = notice.replace("{", "").replace("}", "").split()
-            found.append(Template(label, tuple(w.encode() for w in words), tuple(range(first, first + len(key.split()))), False))
+            words, mandatory = [], []
+            for part, text in enumerate(re.split("[{}]", notice)):  # every other part stands between braces
+                mandatory += range(len(words), len(words) + len(text.split())) if part % 2 else []
+                words += text.encode().split()
+            found.append(Template(label, tuple(words), tuple(mandatory), False))
     return found
 
 
@@ -85,29 +100,61 @@ def document_frequencies(docs: DataFrame, text_col: str = "text") -> dict[bytes,
     return {bytes(r.word): r.n for r in rows}  # one row per licence word
 
 
-def rare_word_index(frequencies: dict[bytes, int]) -> dict[bytes, list[tuple[Template, int]]]:
-    """For the rarest mandatory word of each template, the template and the word's place in it."""
-    index: dict[bytes, list[tuple[Template, int]]] = {}
-    for template in templates():
-        place = min(template.mandatory, key=lambda at: (frequencies.get(template.words[at], 0), template.words[at]))
-        index.setdefault(template.words[place], []).append((template, place))
-    return index
+LOOKED_UP = 3  # words of a template that must agree on its position
 
 
-def find_licenses(words: list[bytes], index: dict[bytes, list[tuple[Template, int]]]) -> list[dict]:
+class Index(NamedTuple):
+    """Posting lists: for each mandatory word the numbers of the templates that hold it and its first mandatory place there."""
+
+    templates: list[Template]
+    needed: list[int]  # how many different mandatory words each template has
+    postings: dict[bytes, dict[int, int]]
+    frequencies: dict[bytes, int]
+    rarest: frozenset[bytes]  # one word of each template, without which it cannot be there
+
+
+def _rare_first(words: set[bytes], frequencies: dict[bytes, int]) -> list[bytes]:
+    return sorted(words, key=lambda word: (frequencies.get(word, 0), word))
+
+
+def rare_word_index(frequencies: dict[bytes, int]) -> Index:
+    """The positional index of all templates."""
+    known, needed, rarest = templates(), [], set()
+    postings: dict[bytes, dict[int, int]] = {}
+    for no, template in enumerate(known):
+        for place in template.mandatory:
+            postings.setdefault(template.words[place], {}).setdefault(no, place)
+        words = {template.words[place] for place in template.mandatory}
+        needed.append(len(words))
+        rarest.add(_rare_first(words, frequencies)[0])
+    return Index(known, needed, postings, frequencies, frozenset(rarest))
+
+
+def find_licenses(words: list[bytes], index: Index) -> list[dict]:
     """Every place where a template's mandatory words stand, in the order of the text."""
-    if index.keys().isdisjoint(words):
+    if index.rarest.isdisjoint(words):
         return []
-    found = []
+    present = _rare_first(index.postings.keys() & set(words), index.frequencies)
+    held: dict[int, list[bytes]] = {}
+    for word in present:
+        for no in index.postings[word]:
+            held.setdefault(no, []).append(word)
+    possible = {no: rare[:LOOKED_UP] for no, rare in held.items() if len(rare) == index.needed[no]}
+    places: dict[bytes, list[int]] = {word: [] for rare in possible.values() for word in rare}
     for at, word in enumerate(words):
-        for template, place in index.get(word, ()):
-            start, size = at - place, len(template.words)
-            fits = [0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(template.words)]
-            if all(fits[i] for i in template.mandatory):
+        if word in places:
+            places[word].append(at)
+    found = []
+    for no, rare in possible.items():
+        template = index.templates[no]
+        starts = set.intersection(*[{at - index.postings[word][no] for at in places[word]} for word in rare])
+        for start in starts:
+            if all(0 <= start + i < len(words) and words[start + i] == template.words[i] for i in template.mandatory):
+                fits = sum(0 <= start + i < len(words) and words[start + i] == word for i, word in enumerate(template.words))
                 first, last = template.mandatory[0], template.mandatory[-1]
                 found.append({"label": template.label, "start": start + first, "length": last - first + 1,
-                              "phrase": template.phrase, "share": sum(fits) / size})
-    return sorted(found, key=lambda f: (f["start"], f["label"]))
+                              "phrase": template.phrase, "share": fits / len(template.words)})
+    return sorted(found, key=lambda f: (f["start"], f["label"], f["length"]))
 
 
 def scan_licenses(docs: DataFrame, frequencies: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -115,7 +162,6 @@ def scan_licenses(docs: DataFrame, frequencies: dict[bytes, int], id_col: str =
 
     ``start`` and ``length`` are the mandatory words of the find, counted from 0; ``phrase`` tells
     short phrases from notices; ``share`` is the part of the template's words that are in place.
-    Null and empty texts have no words and no finds.
     """
     schema = StructType([docs.schema[id_col], StructField("n_words", LongType()), StructField("finds", ArrayType(StructType([
         StructField("label", StringType()), StructField("start", LongType()), StructField("length", LongType()),

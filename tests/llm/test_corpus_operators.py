@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -152,6 +153,29 @@ def test_licences(spark):
     assert found == {0: [], 1: [("cc-by", 0), ("cc-by", 2)], 2: [("gpl", 3), ("gpl-3.0", 3), ("reserved", 8)], 3: [], 4: [("mit", 3)]}
 
 
+def test_licences_equal_a_plain_search(spark):
+    rnd = random.Random(8)
+    known = licenses.templates()
+    texts = [None, "", "rights reserved all rights reserved", "cc " * 40_000 + "by"]
+    for _ in range(400):
+        parts = [" ".join(w.decode() for w in rnd.choice(known).words) for _ in range(rnd.randint(0, 2))]
+        parts += [" ".join(rnd.choices(["cc", "by", "nc", "general", "public", "license", "all", "rights", "reserved", "the", "version", "2"], k=12))]
+        rnd.shuffle(parts)
+        words = " ".join(parts).split()
+        if rnd.random() < 0.3:
+            words[rnd.randrange(len(words))] = "changed"
+        texts.append(" ".join(words).upper() if rnd.random() < 0.2 else ", ".join(words))
+    docs = _docs(spark, texts)
+    rows = licenses.scan_licenses(docs, licenses.document_frequencies(docs)).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        words = licenses.text_words(texts[row.doc_id])
+        expected = Counter((t.label, at + t.mandatory[0], t.phrase) for t in known for at in range(-len(t.words), len(words))
+                           if all(0 <= at + i < len(words) and words[at + i] == t.words[i] for i in t.mandatory))
+        assert Counter((f.label, f.start, f.phrase) for f in row.finds) == expected
+    assert licenses.scan_licenses(_docs(spark, []), {}).count() == 0
+
+
 def test_languages_on_held_out_documents(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     found = queries.document_languages(spark, mid_dir).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")
