@@ -118,7 +118,7 @@ def _update_state(spark: SparkSession, state_dir: str) -> None:
     query = (
         keyed.writeStream.outputMode("update").trigger(availableNow=True)
         .option("checkpointLocation", f"{state_dir}/progress")
-        .foreachBatch(lambda changed, batch: changed.write.mode("overwrite").parquet(f"{state_dir}/updates/batch={batch}"))
+        .foreachBatch(lambda changed, batch: changed.write.mode("append").parquet(f"{state_dir}/updates/batch={batch}"))
         .start()
     )
     query.awaitTermination()
