@@ -173,7 +173,7 @@ def unconverted_prices(spark: SparkSession, root: str) -> DataFrame:
     """Bars tied to a stock that found no exchange rate; also written as a quoted CSV log."""
     no_match = Warehouse(spark, root).price_load.no_match
     path = scratch_path(spark, "price_no_match")
-    no_match.write.mode("overwrite").option("header", True).option("quoteAll", True).csv(path)
+    no_match.write.option("header", True).option("quoteAll", True).csv(path)
     return no_match
 
 

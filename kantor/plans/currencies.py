@@ -62,6 +62,6 @@ def run_currency_load(spark: SparkSession, seed: DataFrame, dim_path: str, rejec
     existing = read_table(spark, dim_path, schemas.DIM_CURRENCY)
     dim, bad = load_currencies(seed, existing)
     new = dim.join(existing.select("CurrencyCode"), "CurrencyCode", "left_anti")
-    bad.write.mode("overwrite").option("header", True).option("quoteAll", True).csv(reject_path)
+    bad.write.option("header", True).option("quoteAll", True).csv(reject_path)
     conform(new, schemas.DIM_CURRENCY).write.mode("append").parquet(dim_path)
     return spark.read.schema(schemas.DIM_CURRENCY).parquet(dim_path)

@@ -112,8 +112,8 @@ def load_indicators(values: DataFrame, versions: DataFrame, rate_fact: DataFrame
 def run_indicator_load(spark: SparkSession, load: IndicatorLoad, fact_path: str, staging_path: str,
                        reject_path: str, no_match_path: str) -> DataFrame:
     """Write rejects, the no-match log and staging, then publish unseen (StockKey, QuarterDateKey) rows."""
-    load.rejected.write.mode("overwrite").option("header", True).option("quoteAll", True).csv(reject_path)
-    load.no_match.write.mode("overwrite").option("header", True).option("quoteAll", True).csv(no_match_path)
-    load.facts.write.mode("overwrite").parquet(staging_path)
+    load.rejected.write.option("header", True).option("quoteAll", True).csv(reject_path)
+    load.no_match.write.option("header", True).option("quoteAll", True).csv(no_match_path)
+    load.facts.write.parquet(staging_path)
     staged = spark.read.schema(schemas.FACT_INDICATOR).parquet(staging_path)
     return publish_unseen(spark, staged, fact_path, ["StockKey", "QuarterDateKey"], schemas.FACT_INDICATOR)

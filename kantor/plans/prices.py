@@ -109,8 +109,8 @@ def load_prices(current: DataFrame, versions: DataFrame, rate_fact: DataFrame,
 def run_price_load(spark: SparkSession, load: PriceLoad, fact_path: str, staging_path: str, reject_path: str,
                    no_match_path: str, versions: DataFrame, currencies: DataFrame) -> DataFrame:
     """Write rejects, the quoted no-match log and staging; check staging; publish unseen grains."""
-    load.rejected.write.mode("overwrite").parquet(reject_path)
-    load.no_match.write.mode("overwrite").option("header", True).option("quoteAll", True).csv(no_match_path)
+    load.rejected.write.parquet(reject_path)
+    load.no_match.write.option("header", True).option("quoteAll", True).csv(no_match_path)
     staged, counts = write_counted(load.facts, staging_path)
     grain = ["StockKey", "DateKey"]
     problems = (

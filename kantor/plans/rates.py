@@ -185,7 +185,7 @@ def run_rate_load(spark: SparkSession, responses: DataFrame, currencies: DataFra
                   staging_path: str, reject_path: str) -> DataFrame:
     """Stage the rate fact, log rejects, then publish only unseen (date, currency) rows."""
     facts, rejected = load_rates(responses, currencies)
-    rejected.write.mode("overwrite").option("header", True).option("quoteAll", True).csv(reject_path)
-    facts.write.mode("overwrite").parquet(staging_path)
+    rejected.write.option("header", True).option("quoteAll", True).csv(reject_path)
+    facts.write.parquet(staging_path)
     staged = spark.read.schema(schemas.FACT_RATE).parquet(staging_path)
     return publish_unseen(spark, staged, fact_path, ["ConversionDateKey", "SourceCurrencyKey"], schemas.FACT_RATE)

@@ -163,12 +163,12 @@ def run_stock_merge(spark: SparkSession, files: DataFrame, currencies: DataFrame
     if existing_path is not None and existing_path.rstrip("/") == out_path.rstrip("/"):
         raise ValueError("the new dimension must be written to a new path")
     dim, rejected = merge_stock_dimension(files, currencies, existing)
-    dim.write.mode("overwrite").parquet(out_path)
+    dim.write.parquet(out_path)
     written = spark.read.schema(schemas.DIM_STOCK).parquet(out_path)
     bad = dimension_problems(written)
     if bad.limit(1).count():
         raise ValueError(f"stock dimension breaks its rules: {bad.limit(5).collect()}")
-    rejected.write.mode("overwrite").parquet(reject_path)
+    rejected.write.parquet(reject_path)
     if applied_path is not None:
         files.select(*FILE).distinct().write.mode("append").parquet(applied_path)
     return written

@@ -8,6 +8,7 @@ local tests.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
@@ -68,6 +69,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/kantor/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def run_folder(parent: str) -> str:
+    """A new, unused path in a folder that keeps what every run wrote; the latest sorts last."""
+    return f"{parent}/{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write a table once as Parquet in the shared folder and read it back.
 
