@@ -12,19 +12,19 @@ matches at most one segment.
 
 The segment table has at most twice as many rows as the dimension has
 versions.  When that count is within ``BROADCAST_MAX_ROWS`` the segments are
-broadcast and the facts are not shuffled at all.  Beyond it, the fact side may
-be heavily skewed (one ticker can hold a large share of all rows), so the
-equi-join key is salted: facts get a salt from their date, and the segment
-table is replicated once per salt value, spreading a hot ticker over
-``salts`` tasks.
+broadcast and the facts are not shuffled at all.  Beyond it, the distinct days
+of each ticker are merged with its segments in date order, where the last
+segment begun is the one in force.  A ticker has no more such days than the
+calendar, however many facts it has.  The facts then join by ticker and day, so
+a ticker with a large share of all rows is spread over many tasks and no
+segment is copied.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SALTS = 16
 # Largest segment table (rows) that is broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -68,8 +68,18 @@ def ticker_segments(versions: DataFrame, ticker_col: str) -> DataFrame:
     )
 
 
+def merged_days(facts: DataFrame, segments: DataFrame, fact_ticker: str, fact_date: str) -> DataFrame:
+    """The segment in force on each day on which a ticker has facts; days without one are left out."""
+    begun = segments.select("_ticker", F.col("_seg_start").alias("_day"),
+                            F.struct("_seg_end", "StockKey", "StockCurrencyKey", "matched_versions").alias("_segment"))
+    days = facts.select(F.col(fact_ticker).alias("_ticker"), F.col(fact_date).alias("_day")).dropna().distinct()
+    timeline = Window.partitionBy("_ticker").orderBy("_day", F.col("_segment").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    merged = begun.unionByName(days, allowMissingColumns=True).withColumn("_last", F.last("_segment", ignorenulls=True).over(timeline))
+    return merged.where(F.col("_segment").isNull() & (F.col("_day") <= F.col("_last._seg_end"))).select("_ticker", "_day", "_last.*")
+
+
 def lookup_as_of(facts: DataFrame, versions: DataFrame, fact_ticker: str, fact_date: str,
-                 version_ticker: str, how: str = "left", salts: int = DEFAULT_SALTS,
+                 version_ticker: str, how: str = "left",
                  broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Add StockKey, StockCurrencyKey and matched_versions of the version valid on each fact's date.
 
@@ -86,15 +96,8 @@ def lookup_as_of(facts: DataFrame, versions: DataFrame, fact_ticker: str, fact_d
         )
         joined = facts.join(right, cond, how)
     else:
-        right = segments.withColumn("_seg_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        salted = facts.withColumn("_salt", F.pmod(F.xxhash64(F.col(fact_date)), F.lit(salts)).cast("int"))
-        cond = (
-            (salted[fact_ticker] == right["_ticker"])
-            & (salted["_salt"] == right["_seg_salt"])
-            & (salted[fact_date] >= right["_seg_start"])
-            & (salted[fact_date] <= right["_seg_end"])
-        )
-        joined = salted.join(right, cond, how).drop("_salt", "_seg_salt")
-    return joined.drop("_ticker", "_seg_start", "_seg_end").withColumn(
+        right = merged_days(facts, segments, fact_ticker, fact_date)
+        joined = facts.join(right, (facts[fact_ticker] == right["_ticker"]) & (facts[fact_date] == right["_day"]), how)
+    return joined.drop("_ticker", "_day", "_seg_start", "_seg_end").withColumn(
         "matched_versions", F.coalesce(F.col("matched_versions"), F.lit(0))
     )

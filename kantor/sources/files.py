@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from kantor import schemas
+from kantor.sources.quoted import read_quoted_records
 from kantor.sources.tables import conform
 
 CURRENCY_CSV = StructType([StructField("CurrencyName", StringType()), StructField("CurrencyCode", StringType())])
-STOCK_CSV = StructType([StructField(c, StringType()) for c in schemas.STOCK_FILE_COLUMNS])
+STOCK_CSV = ", ".join(f"{c} string" for c in schemas.STOCK_FILE_COLUMNS)
+# Values between semicolons, each quoted as a whole (a quote inside is doubled) or free of quotes.
+STOCK_RECORD = r'''\A(?:"[^"]*+(?:""[^"]*+)*+"|[^";\r\n]*+)(?:;(?:"[^"]*+(?:""[^"]*+)*+"|[^";\r\n]*+))*+\z'''
 
 
 def _numbered(df: DataFrame, first_line: int) -> DataFrame:
@@ -42,10 +45,14 @@ def read_currency_csv(spark: SparkSession, path: str, batch_id: int, encoding: s
 
 
 def read_stock_csv(spark: SparkSession, path: str, batch_id: int, loaded_at: dt.datetime) -> DataFrame:
-    """A semicolon-separated, double-quoted stock file with nine columns, in the ``stock_files`` shape; a malformed line is an error."""
-    raw = (spark.read.schema(STOCK_CSV).option("header", True).option("sep", ";").option("quote", '"')
-           .option("escape", '"').option("multiLine", True).option("mode", "FAILFAST").csv(path)
-           .withColumn("file_name", F.element_at(F.split(F.input_file_name(), "/"), -1)))
+    """A semicolon-separated, double-quoted stock file with nine columns, in the ``stock_files`` shape; a malformed record is an error.
+
+    Values may hold line feeds; a large file is still read by many tasks.
+    """
+    record = F.when(F.col("record").rlike(STOCK_RECORD), F.col("record")).otherwise(
+        F.raise_error(F.concat(F.lit("malformed record in "), "file_name")))
+    options = {"sep": ";", "quote": '"', "escape": '"', "multiLine": "true", "mode": "FAILFAST"}
+    raw = read_quoted_records(spark, path).select("file_name", F.from_csv(record, STOCK_CSV, options).alias("row")).select("file_name", "row.*")
     rows = raw.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn(
         "file_ts", F.lit(loaded_at).cast("timestamp_ntz"))
     return conform(rows, schemas.STOCK_FILES)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from kantor import schemas
@@ -38,6 +41,34 @@ def test_stock_csv_keeps_quoted_semicolons(spark, scratch):
     assert rows[0].batch_id == 7 and rows[0].file_ts == dt.datetime(2024, 1, 1, 7, 30)
 
 
+def test_large_quoted_stock_file_is_read_in_parts(spark, scratch):
+    """Values with line feeds, quotes and semicolons, cut at any byte, against Python's own reader."""
+    pieces = ["a", "\n", "\r\n", '"', ";", "\n\n", "é", "long text " * 8]
+    choose = random.Random(5)
+    expected = []
+    for name, line_end in (("unix.csv", "\n"), ("windows.csv", "\r\n")):
+        rows = [[f"{name}{i}"] + ["x" + "".join(choose.choices(pieces, k=choose.randrange(5))) + "y" for _ in range(8)] for i in range(40)]
+        with open(os.path.join(scratch, name), "w", newline="") as out:
+            csv.writer(out, delimiter=";", lineterminator=line_end).writerows([schemas.STOCK_FILE_COLUMNS, *rows])
+        expected += [(name, *row) for row in rows]
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    try:
+        assert spark.read.text(scratch).select(F.spark_partition_id()).distinct().count() > 8
+        found = read_stock_csv(spark, scratch, 1, dt.datetime(2024, 1, 1)).select("file_name", *schemas.STOCK_FILE_COLUMNS).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_stock_csv_refuses_a_stray_quote(spark, scratch):
+    path = os.path.join(scratch, "stray.csv")
+    with open(path, "w") as out:
+        out.write(";".join(schemas.STOCK_FILE_COLUMNS) + '\na;b;c;12" pipes;e;f;g;h;i\nj;k;l;m;n;o;p;q;r\n')
+    with pytest.raises(Exception, match="malformed record in stray.csv"):
+        read_stock_csv(spark, path, 1, dt.datetime(2024, 1, 1)).collect()
+
+
 def test_price_extract_round_trip(spark, scratch, small_dir):
     from kantor.operators.current import current_bars
     from kantor.sources.tables import read_raw
