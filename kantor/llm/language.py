@@ -28,6 +28,7 @@ LETTER = r"\p{L}"
 CACHE_ENTRIES = 400_000
 LEARN_BYTES = 16 << 20
 PREDICT_BYTES = 3 << 20
+COUNTS_AT_ONCE = 4 << 20  # texts times n-grams, whatever the number of languages
 
 
 def ngrams(word: str) -> list[str]:
@@ -72,7 +73,7 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[str]], id_col:
         others: dict[str, int] = {}
         for batch in batches:
             best, score = [], []
-            for codes, starts in text_slices(pc.utf8_lower(batch.column(1).cast(pa.large_string())), PREDICT_BYTES):
+            for codes, starts in text_slices(pc.utf8_lower(batch.column(1).cast(pa.large_string())), PREDICT_BYTES, max(1, COUNTS_AT_ONCE // len(grams))):
                 if max(len(known), len(others)) > CACHE_ENTRIES:
                     known.clear()
                     others.clear()

@@ -15,24 +15,29 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kantor.operators.lineage import connected_components
 from kantor.session import materialize
 
 BLOCK = 1500
+BLOCK_BYTES = 32 << 20
 PAIRS_AT_ONCE = 1 << 19
 CELL = ["group", "cell_a", "cell_b"]
 
 
-def cells(rows: DataFrame) -> DataFrame:
+def cells(rows: DataFrame, weight: Column | None = None) -> DataFrame:
     """Rows (group, node) of groups with two rows or more, dealt to cells of two blocks at most.
 
     Adds ``cell_a``, ``cell_b`` and ``block``.  A cell with two blocks is for the pairs between them.
+    A block has about ``BLOCK`` rows, or fewer where the ``weight`` of the rows in bytes would exceed ``BLOCK_BYTES``.
     """
-    sizes = rows.groupBy("group").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
-    split = rows.join(sizes, "group").withColumn("_blocks", F.ceil(F.col("_size") / BLOCK))
+    filled = F.count(F.lit(1)) / BLOCK
+    if weight is not None:
+        filled = F.greatest(filled, F.sum(weight) / BLOCK_BYTES)
+    sizes = rows.groupBy("group").agg(F.count(F.lit(1)).alias("_size"), F.ceil(filled).alias("_blocks")).where("_size > 1")
+    split = rows.join(sizes, "group")
     return (
         split.withColumn("block", F.pmod(F.xxhash64("node"), "_blocks"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
@@ -130,12 +135,14 @@ def signature_components(nodes: DataFrame, similar: Callable[[np.ndarray, np.nda
     return materialize(connected_components(ends, edges).withColumnRenamed("component", "group"))
 
 
-def exact_links(members: DataFrame, compare: Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], Iterator[tuple]]) -> tuple[DataFrame, DataFrame]:
+def exact_links(members: DataFrame, compare: Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], Iterator[tuple]],
+                weight: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Compare all items of each group exactly.
 
     ``members`` has ``node``, ``group``, ``copies`` and what ``compare`` needs.  ``compare``
     gets a table of complete cells, the cell and block of each row, and whether a row's cell
     is for pairs between blocks; it yields arrays (left, right) of linked rows, each pair once.
+    ``weight`` is the size of a member in bytes, where sizes vary widely.
     Returns (node, n_links), the copies of all linked items, and (node, component).
     """
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,6 +157,6 @@ def exact_links(members: DataFrame, compare: Callable[[pa.Table, np.ndarray, np.
             yield pa.RecordBatch.from_arrays(
                 [pa.array(node), pa.array(node[forest.root]), pa.array(linked)], names=["src", "dst", "n_links"])
 
-    found = materialize(by_cell(cells(members)).mapInArrow(link, "src long, dst long, n_links long"))
+    found = materialize(by_cell(cells(members, weight)).mapInArrow(link, "src long, dst long, n_links long"))
     counts = found.groupBy(F.col("src").alias("node")).agg(F.sum("n_links").alias("n_links"))
     return counts, connected_components(found.select(F.col("src").alias("node")), found.select("src", "dst"))

@@ -53,7 +53,7 @@ def near_duplicate_texts(docs: DataFrame, threshold: float = 0.8, id_col: str =
     bands = F.array(*[F.xxhash64(F.lit(b), F.substring("signature", b * width + 1, width)) for b in range(BANDS)])
     groups = signature_components(distinct.select("node", "signature", bands.alias("buckets")), _likely(threshold))
     members = distinct.join(groups, "node").select("node", "group", "copies", "first_id", "first_text", "shingle_set")
-    counts, components = exact_links(_with_shingles(docs.select(id_col, text_col), members), _by_shingles(threshold))
+    counts, components = exact_links(_with_shingles(docs.select(id_col, text_col), members), _by_shingles(threshold), F.octet_length("shingles"))
     named = components.join(distinct.select("node", "first_id"), "node").groupBy("component").agg(F.min("first_id").alias("component_id"))
     found = (
         distinct.drop("signature").join(counts, "node", "left").join(components, "node", "left").join(named, "component", "left")

@@ -1,8 +1,8 @@
 """Near-duplicate embeddings: sign hashing in several tables, exact cosine, components.
 
 Random hyperplanes turn a vector into sign bits.  Each table hashes some of the bits to a
-bucket, and vectors that share a bucket are compared by all their bits, whose differences
-estimate the angle.  The groups that remain are compared by exact cosine in double precision.
+bucket, and vectors that share a bucket are compared by a signature of up to ``SIGNATURE_BITS``
+of their bits, whose differences estimate the angle.  The groups that remain are compared by exact cosine in double precision.
 
 The number of bits per table follows the logarithm of the number of vectors, which keeps
 buckets small, and the number of tables follows from the wanted recall at the threshold.
@@ -22,6 +22,7 @@ from kantor.llm.links import exact_links, pairs, signature_components
 from kantor.session import scratch_path
 
 RECALL = 0.998
+SIGNATURE_BITS = 512  # sent with a vector to each of its buckets, however many tables there are
 SEED = 17
 
 
@@ -49,7 +50,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: s
     agree = 1 - math.acos(threshold) / math.pi
     bits = max(8, math.ceil(math.log2(max(distinct.count(), 1))) - 4)
     tables = math.ceil(math.log(1 - RECALL) / math.log(1 - agree ** bits))
-    groups = signature_components(_sign_bits(distinct, bits, tables), _close_signs(bits * tables, agree))
+    groups = signature_components(_sign_bits(distinct, bits, tables), _close_signs(min(bits * tables, SIGNATURE_BITS), agree))
     counts, components = exact_links(distinct.join(groups, "node"), _by_cosine(threshold))
     first = distinct.select("node", "first_id")
     named = components.join(first, "node").groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -65,7 +66,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: s
 
 
 def _sign_bits(distinct: DataFrame, bits: int, tables: int) -> DataFrame:
-    """(node, signature, buckets): the packed signs under all hyperplanes and one bucket per table."""
+    """(node, signature, buckets): the packed signs under the first hyperplanes and one bucket per table."""
     def hash_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.diff(batch.column(1).offsets.to_numpy())
@@ -76,7 +77,8 @@ def _sign_bits(distinct: DataFrame, bits: int, tables: int) -> DataFrame:
                 matrix = values[(ends[rows] - size)[:, None] + np.arange(size)]
                 planes = np.random.default_rng([SEED, int(size)]).standard_normal((size, bits * tables))
                 signs = (matrix / np.abs(matrix).max(axis=1, keepdims=True)) @ planes > 0
-                padded = np.pad(signs, ((0, 0), (0, -signs.shape[1] % 64)))
+                first = signs[:, :SIGNATURE_BITS]
+                padded = np.pad(first, ((0, 0), (0, -first.shape[1] % 64)))
                 weights = np.int64(1) << np.arange(bits)
                 codes = signs.reshape(len(rows), tables, bits) @ weights
                 buckets = (codes * tables + np.arange(tables)) * 8191 + size  # vectors of other sizes stay apart

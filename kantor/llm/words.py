@@ -38,8 +38,8 @@ def _byte_values() -> np.ndarray:
 _VALUES = _byte_values()
 
 
-def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(bytes, starts) of runs of texts of about ``slice_bytes``; null counts as empty."""
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES, slice_texts: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(bytes, starts) of runs of texts of about ``slice_bytes`` and at most ``slice_texts``; null counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     starts = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -47,6 +47,7 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tup
     done = 0
     while done < len(texts):
         upto = max(done + 1, int(np.searchsorted(starts, starts[done] + slice_bytes, "right")) - 1)
+        upto = min(upto, done + (slice_texts or len(texts)))
         yield codes[starts[done]:starts[upto]], starts[done:upto + 1] - starts[done]
         done = upto
 

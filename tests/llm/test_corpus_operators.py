@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from kantor.llm import bpe, exact_copies, language, licenses, near_texts, near_vectors, packing, queries, rans, toxicity
+from kantor.llm import bpe, exact_copies, language, licenses, links, near_texts, near_vectors, packing, queries, rans, toxicity
 from kantor.llm.fragments import read_tokenizer
 
 SCHEMA = "doc_id long, text string, n_links string, row string, length string"  # clashing names among the further columns
@@ -114,24 +114,28 @@ def _shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1 if words else 0))}
 
 
-def test_near_duplicate_texts_match_brute_force(spark):
+@pytest.mark.parametrize("block_bytes", [links.BLOCK_BYTES, 2000])
+def test_near_duplicate_texts_match_brute_force(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(links, "BLOCK_BYTES", block_bytes)
     rnd, texts = random.Random(3), [*ODD[:6], "A, b!", "a b"]
     for _ in range(12):
         words = [str(rnd.randrange(10 ** 6)) for _ in range(80)]
         for _ in range(8):
             texts.append(" ".join(w if rnd.random() > 0.012 else "new" for w in words))
     sets = [_shingles(t) for t in texts]
-    links = dict.fromkeys(range(len(texts)), 0)
+    expected = dict.fromkeys(range(len(texts)), 0)
     for a, b in combinations(range(len(texts)), 2):
         if sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
-            links[a] += 1
-            links[b] += 1
+            expected[a] += 1
+            expected[b] += 1
     rows = near_texts.near_duplicate_texts(_docs(spark, texts)).collect()
-    assert {r.doc_id: r.n_links for r in rows} == links
+    assert {r.doc_id: r.n_links for r in rows} == expected
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
-def test_near_duplicate_vectors_match_brute_force(spark):
+@pytest.mark.parametrize("signature_bits", [near_vectors.SIGNATURE_BITS, 64])
+def test_near_duplicate_vectors_match_brute_force(spark, monkeypatch, signature_bits):
+    monkeypatch.setattr(near_vectors, "SIGNATURE_BITS", signature_bits)
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((20, 16))
     vectors = [(centres[i % 20] + 0.2 * rng.standard_normal(16)).tolist() for i in range(200)]
@@ -184,7 +188,9 @@ def test_languages_on_held_out_documents(spark, mid_dir):
     assert [r.lang_pred for r in odd] == ["und", "und", "und", "en"]
 
 
-def test_languages_of_foreign_and_letterless_texts(spark, mid_dir):
+@pytest.mark.parametrize("counts_at_once", [language.COUNTS_AT_ONCE, 1])
+def test_languages_of_foreign_and_letterless_texts(spark, mid_dir, monkeypatch, counts_at_once):
+    monkeypatch.setattr(language, "COUNTS_AT_ONCE", counts_at_once)
     profiles = language.learn_profiles(spark.read.parquet(f"{mid_dir}/documents.parquet"))
     texts = [None, "€ 5", "12 — …", "😀", "Сегодня в городе хорошая погода", "今日は天気がいいですね", "xqzk wvjq", "the land of the wind"]
     rows = language.identify_languages(_docs(spark, texts), profiles).orderBy("doc_id").collect()
