@@ -12,7 +12,6 @@ from kantor.operators import movers
 from kantor.operators.checks import check_columns, check_references, check_unique
 from kantor.plans import watermarks
 from kantor.plans.warehouse import Warehouse
-from kantor.session import store
 from kantor.sources.releases import TABLES, last_dates, publish, read_latest_dates, read_published, releases
 
 # The moments whose state is published by default: go-live, a mid-term state and the latest.
@@ -37,7 +36,7 @@ def problems(tables: dict[str, DataFrame]) -> DataFrame:
 def warehouse_tables(wh: Warehouse) -> dict[str, DataFrame]:
     """All tables under the names they are published by."""
     return {"DimCurrency": wh.currencies, "DimStock": wh.versions, "FactCurrencyConversion": wh.rate_fact,
-            "FactStockDailyPrice": store(wh.price_fact, "prices"), "FactFinancialIndicator": wh.indicator_fact}
+            "FactStockDailyPrice": wh.price_fact, "FactFinancialIndicator": wh.indicator_fact}
 
 
 def publish_releases(spark: SparkSession, root: str, place: str, moments: list[str]) -> DataFrame:
