@@ -53,7 +53,7 @@ def publish_releases(spark: SparkSession, root: str, place: str, moments: list[s
         found = problems(tables).collect()
         if found:
             raise ValueError(f"the warehouse of {moment} fails its checks: {found}")
-        publish(spark, place, tables, moment)
+        publish(spark, place, tables, moment, stored=("FactStockDailyPrice", "FactFinancialIndicator"))
     return releases(spark, place).where(F.col("released_at").isin(wanted)).select(
         "released_at", "table_name", "rows", "added", "changed", "removed")
 
