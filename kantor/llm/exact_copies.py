@@ -23,11 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from kantor.session import materialize, scratch_path, store
+from kantor.session import scratch_path, store
 from kantor.sources.tables import read_table
 
 WHITE_SPACE = "\t\n\v\f\r "
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 STATE_MEMORY_MB = 256
 
 
@@ -74,8 +75,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             texts = texts.unionByName(_located(spark.read.schema(StructType([docs.schema[text_col]])).parquet(*files), text_col))
     contents = texts.join(hits.select("digest", "file", "row"), ["file", "row"]).select(
         "digest", "file", "row", without_white_space(F.col("text")).alias("content"))
-    differing = materialize(
-        contents.groupBy("digest").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b").select("digest"))
+    differing = store(
+        contents.groupBy("digest").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b").select("digest"), "differing")
     best = F.col("best")
     found = arrived.join(state, "digest").select(
         "doc_id", best["doc_id"].alias("keep_id"), "group_size",
@@ -110,6 +111,10 @@ def _update_state(spark: SparkSession, state_dir: str) -> None:
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", str(STATE_MEMORY_MB))
     # Many partitions with little state each would otherwise reserve far more disk than they fill.
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    # One log of changes for each partition and batch instead of a copy of its whole state in several files.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    # On local and mounted disks the default manager starts several processes to rename one file.
+    session.conf.set("spark.sql.streaming.checkpointFileManagerClass", FILE_MANAGER)
     schema = spark.read.parquet(f"{state_dir}/arrivals").schema
     keyed = (
         session.readStream.schema(schema).parquet(f"{state_dir}/arrivals")

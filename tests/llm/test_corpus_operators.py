@@ -109,6 +109,13 @@ def test_exact_duplicates_over_three_deliveries(spark, scratch):
             assert len(found) == 30 * n and {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in found} == expected
 
 
+def test_copies_save_their_state_as_one_log_of_changes_for_each_partition(spark, scratch):
+    exact_copies.exact_duplicates(_stored(_docs(spark, ["a", "a ", "b"]), f"{scratch}/docs"), state_dir=f"{scratch}/state")
+    saved = [name for _, _, names in os.walk(f"{scratch}/state/progress/state/0") for name in names if not name.startswith(".")]
+    assert any(name.endswith(".changelog") for name in saved)
+    assert not any(name.endswith((".zip", ".sst")) for name in saved)
+
+
 def _shingles(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1 if words else 0))}
